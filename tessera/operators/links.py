@@ -40,12 +40,12 @@ def dangling_pages(kept: DataFrame) -> DataFrame:
 
 
 def member_ids(league: DataFrame, col: str = "member") -> DataFrame:
-    """Distinct member page ids as integers; entries that are not ids are ignored."""
-    return (
-        league.select(F.trim(F.col(col)).try_cast("bigint").alias("page_id"))
-        .where(F.col("page_id").isNotNull())
-        .distinct()
-    )
+    """Member page ids as integers; entries that are not ids are ignored.
+
+    A member listed twice counts once wherever members are used, because they
+    are only ever the right side of a semi join.
+    """
+    return league.select(F.trim(F.col(col)).try_cast("bigint").alias("page_id")).where(F.col("page_id").isNotNull())
 
 
 def links_to_members(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -68,7 +68,9 @@ def rank_by_count(counts: DataFrame, n: str = "n") -> DataFrame:
 
     Ties share a rank and leave a gap (2, 5, 5, 9 give 0, 1, 1, 3).  Computed
     from the histogram of ``n``: one row per distinct count, a running sum over
-    it, then a join back on ``n`` (broadcast when the histogram is small).
+    it, then a join back on ``n``.  The histogram is derived from the data, so
+    the join carries no hint: adaptive execution broadcasts it once its size is
+    known, and otherwise splits the skewed join partitions of popular counts.
     """
     hist = counts.groupBy(n).agg(F.count(F.lit(1)).alias("_rows"))
     ranks = hist.select(
@@ -77,7 +79,7 @@ def rank_by_count(counts: DataFrame, n: str = "n") -> DataFrame:
             F.sum("_rows").over(Window.orderBy(n).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).cast("bigint").alias("rank"),
     )
-    return counts.join(bounded_broadcast(ranks), n)
+    return counts.join(ranks, n)
 
 
 def top_linked_pages(degrees: DataFrame, k: int = 10) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.broadcast import bounded_broadcast
+from tessera.operators.broadcast import broadcast_known
 from tessera.session import checkpoint_root
 
 # Rows per range partition when numbering rows in key order.
@@ -56,7 +56,7 @@ def dense_positions(df: DataFrame, key: str, rows: int, position: str = "positio
     ).fillna(0, subset=["_offset"])
     within = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
     return (
-        ordered.join(bounded_broadcast(offsets, parts + 1), "_part")
+        ordered.join(broadcast_known(offsets, parts), "_part")
         .withColumn(position, F.col("_offset") + within)
         .drop("_part", "_mid", "_offset")
     )
@@ -76,4 +76,4 @@ def seeded_sample(
         return df.select(F.lit(None).cast("bigint").alias("draw"), *df.columns).limit(0)
     picks = draw_ids.select("draw", draw_position(seed, F.col("draw"), rows).alias("position"))
     numbered = dense_positions(df, key, rows)
-    return numbered.join(bounded_broadcast(picks), "position").select("draw", *df.columns)
+    return numbered.join(broadcast_known(picks, draws), "position").select("draw", *df.columns)

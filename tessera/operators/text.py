@@ -36,8 +36,11 @@ def tokenize(
 
 
 def remove_stop_words(terms: DataFrame, stop_words: DataFrame, term: str = "term", word: str = "word") -> DataFrame:
-    """Drop rows whose ``term`` equals a stop word; the list is broadcast once to all tasks."""
-    stops = bounded_broadcast(stop_words.select(F.col(word).alias("_stop")).distinct())
+    """Drop rows whose ``term`` equals a stop word; the list is broadcast once to all tasks.
+
+    An anti join ignores repeats on its right side, so the list needs no distinct.
+    """
+    stops = bounded_broadcast(stop_words.select(F.col(word).alias("_stop")))
     return terms.join(stops, F.col(term) == F.col("_stop"), "left_anti")
 
 
