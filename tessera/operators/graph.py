@@ -94,13 +94,15 @@ def shortest_paths(
     weight: str | Column | None = None,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
     id_col: str = "id",
+    unreachable: int | float | None = None,
 ) -> DataFrame:
     """``(id, distance)``: least total weight along edge direction from ``source``.
 
     Without ``weight`` every edge costs 1 and distances are hop counts
     (``bigint``); with it they are sums of the non-negative weights
     (``double``).  Parallel edges reduce to the lightest one.  Unreachable
-    vertices, and all vertices when ``source`` is not one, get NULL.
+    vertices, and all vertices when ``source`` is not one, get NULL, or the
+    ``unreachable`` sentinel when one is given (such as 2147483647).
     """
     checkpoint_root(vertices.sparkSession)
     if weight is None:
@@ -136,4 +138,7 @@ def shortest_paths(
         _release(*previous)
     else:
         raise RoundLimitReached(f"shortest paths did not converge within {max_rounds} rounds")
-    return ids.join(dist, "id", "left").select("id", F.col("d").alias("distance"))
+    distance = F.col("d")
+    if unreachable is not None:
+        distance = F.coalesce(distance, F.lit(unreachable).cast("bigint" if weight is None else "double"))
+    return ids.join(dist, "id", "left").select("id", distance.alias("distance"))

@@ -149,6 +149,11 @@ def count_lines_containing(df: DataFrame, needles: Sequence[str] = ("a", "b"), c
     )
 
 
+def filter_contains(df: DataFrame, col: str, needle: str) -> DataFrame:
+    """Rows whose ``col`` contains ``needle`` as a case-sensitive literal (null never does)."""
+    return df.where(F.col(col).contains(needle))
+
+
 def _contains(needle: str):
     return lambda line: line.contains(needle)
 
@@ -180,6 +185,7 @@ __all__ = [
     "count_histogram",
     "count_lines_containing",
     "count_terms",
+    "filter_contains",
     "lines_containing",
     "normalized_terms",
     "remove_stop_words",

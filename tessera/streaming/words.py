@@ -117,6 +117,31 @@ def start_append(
     return writer.start()
 
 
+def run_word_count_stream(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    schema: str = "text string",
+    fmt: str = "parquet",
+    available_now: bool = True,
+    trigger_seconds: int = 10,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Read sentences arriving under ``source``, split them and keep running word counts.
+
+    Bounded (``available_now``: drain what has arrived, then stop) or
+    continuous (a micro-batch every ``trigger_seconds``).  Restarting with the
+    same ``checkpoint`` resumes from the last committed batch; current counts
+    are read with ``latest_by_key(spark, sink, "word", "n")``.
+    """
+    from tessera.streaming.sources import read_stream
+
+    stream = read_stream(spark, source, schema, fmt, max_files_per_trigger)
+    counts = word_counts(words(stream, keep=()))
+    return start_to_folders(counts, sink, checkpoint, "update", available_now, trigger_seconds)
+
+
 def latest_by_key(spark: SparkSession, sink: str, key: str, value: str) -> DataFrame:
     """Current ``(key, value)`` from a batch-folder sink: the value of the latest batch per key."""
     rows = spark.read.parquet(sink)

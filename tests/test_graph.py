@@ -143,3 +143,9 @@ def test_weighted_paths_match_dijkstra(spark, data_root):
             assert r.distance == pytest.approx(best[r.id], abs=1e-9)
         else:
             assert r.distance is None
+
+
+def test_unreachable_sentinel(spark):
+    v, e = _graph(spark, [0, 1, 2], [(0, 1)])
+    got = {r.id: r.distance for r in graph.shortest_paths(v, e, 0, unreachable=2147483647).collect()}
+    assert got == {0: 0, 1: 1, 2: 2147483647}

@@ -90,3 +90,14 @@ def test_stream_words_positions(spark, scratch):
     words = streams.stream_words(spark, "", out=f"{scratch}/w", source=src)
     assert sorted((r.event_id, r.pos, r.word) for r in words.collect()) == [(7, 0, ""), (7, 1, "x"), (7, 2, "y"), (8, 0, "")]
     assert words.where(F.col("word").isNull()).count() == 0
+
+
+def test_word_count_runner_resumes(spark, scratch):
+    from tessera.streaming.words import latest_by_key, run_word_count_stream
+
+    src = f"{scratch}/in"
+    _write_batch(spark, src, [(1, "x y x")], "part1")
+    run_word_count_stream(spark, src, f"{scratch}/sink", f"{scratch}/ck", schema=SCHEMA).awaitTermination()
+    _write_batch(spark, src, [(2, "y")], "part2")
+    run_word_count_stream(spark, src, f"{scratch}/sink", f"{scratch}/ck", schema=SCHEMA).awaitTermination()
+    assert {r.word: r.n for r in latest_by_key(spark, f"{scratch}/sink", "word", "n").collect()} == {"x": 2, "y": 2}
