@@ -180,3 +180,29 @@ IN_DEGREE_HISTOGRAM_SQL = _PAGES + "SELECT n, count(*) AS pages FROM indeg GROUP
 PAGE_POPULARITY_RANK_SQL = _PAGES + (
     "SELECT page_id, n, CAST(rank() OVER (ORDER BY n) - 1 AS BIGINT) AS rank FROM indeg"
 )
+
+LINK_GRAPH_COMPONENTS_SQL = _PAGES + r""", und AS (
+  SELECT DISTINCT a, b FROM (SELECT src AS a, dst AS b FROM links UNION ALL SELECT dst, src FROM links) WHERE a <> b
+), cc AS (
+  WITH RECURSIVE lab(id, label) USING KEY (id) AS (
+    SELECT page_id, page_id FROM pages
+    UNION
+    SELECT u.b, min(lab.label) FROM lab JOIN und u ON u.a = lab.id
+    JOIN recurring.lab AS cur ON cur.id = u.b
+    GROUP BY u.b, cur.label HAVING min(lab.label) < cur.label
+  ) SELECT id, label FROM lab
+)
+SELECT id AS page_id, label AS component FROM cc
+"""
+
+LINK_HOPS_FROM_TOP_PAGE_SQL = _PAGES + r""", hops AS (
+  WITH RECURSIVE dist(id, d) USING KEY (id) AS (
+    SELECT page_id, 0::BIGINT FROM pages WHERE page_id = 1
+    UNION
+    SELECT l.dst, min(dist.d + 1) FROM dist JOIN links l ON l.src = dist.id
+    LEFT JOIN recurring.dist AS cur ON cur.id = l.dst
+    GROUP BY l.dst, cur.d HAVING cur.d IS NULL OR min(dist.d + 1) < cur.d
+  ) SELECT id, d FROM dist
+)
+SELECT p.page_id, h.d AS distance FROM pages p LEFT JOIN hops h ON h.id = p.page_id
+"""

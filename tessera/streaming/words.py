@@ -43,6 +43,22 @@ def contains_counts(stream: DataFrame, needles: tuple[str, ...] = ("a", "b"), te
     return stream.agg(*[F.count_if(F.col(text).contains(nd)).alias(f"n{i}") for i, nd in enumerate(needles)])
 
 
+def _word_combiner():
+    """Per-partition word counts, so a hot word reaches its state group as one row per task."""
+
+    def run(batches):
+        import pandas as pd
+
+        total = None
+        for pdf in batches:
+            counts = pdf["word"].value_counts(dropna=True)
+            total = counts if total is None else total.add(counts, fill_value=0)
+        if total is not None and len(total):
+            yield pd.DataFrame({"word": total.index.astype(object), "c": total.values.astype("int64")})
+
+    return run
+
+
 def _count_so_far(chunk: int):
     """State function: per word, the occurrences seen before this batch and how many arrived."""
 
@@ -52,7 +68,7 @@ def _count_so_far(chunk: int):
         seen = state.get[0] if state.exists else 0
         added = 0
         for pdf in batches:
-            added += len(pdf)
+            added += int(pdf["c"].sum())
         state.update((seen + added,))
         starts = list(range(seen, seen + added, chunk))
         yield pd.DataFrame(
@@ -69,11 +85,14 @@ def _count_so_far(chunk: int):
 def count_changelog(word_stream: DataFrame, chunk: int = CHANGELOG_CHUNK) -> DataFrame:
     """``(word, n)`` for every occurrence: a word seen three times emits 1, 2 and 3.
 
-    Per-word state holds the count so far; the Python state function sees only
-    the word column and emits ranges, which the JVM expands into rows.
+    Each task first counts its words (a stateless map-side combine), so a word
+    that dominates a batch arrives at its state group as one row per task.
+    Per-word state holds the count so far; the state function emits ranges of
+    occurrence numbers, which the JVM expands into rows.
     """
     ranges = (
         word_stream.select("word")
+        .mapInPandas(_word_combiner(), "word string, c long")
         .groupBy("word")
         .applyInPandasWithState(
             _count_so_far(chunk),

@@ -9,6 +9,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import Row
 
@@ -39,6 +40,8 @@ CHECKED = [
     (links.in_degree_histogram, links.IN_DEGREE_HISTOGRAM_SQL),
     (links.dangling_pages, links.DANGLING_PAGES_SQL),
     (links.page_popularity_rank, links.PAGE_POPULARITY_RANK_SQL),
+    (links.link_graph_components, links.LINK_GRAPH_COMPONENTS_SQL),
+    (links.link_hops_from_top_page, links.LINK_HOPS_FROM_TOP_PAGE_SQL),
     (graphs.adjacency_ingest, graphs.ADJACENCY_INGEST_SQL),
     (graphs.connected_components, graphs.CONNECTED_COMPONENTS_SQL),
     (graphs.component_sizes, graphs.COMPONENT_SIZES_SQL),
@@ -196,6 +199,24 @@ def test_forest_beats_majority_on_stored_exams(spark, data_root):
     assert hits > baseline
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_lloyd_matches_numpy_on_stored_cars(spark, data_root, scale):
+    folder = _folder(data_root, scale)
+    cars = sorted(duck_rows(folder, vectors.CAR_VECTOR_INGEST_SQL))
+    pts = np.array([f for _, _, f in cars])
+    centres = pts[:4].copy()
+    prev = None
+    for _ in range(100):
+        assign = ((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1).argmin(1)
+        centres = np.array([pts[assign == k].mean(0) if (assign == k).any() else centres[k] for k in range(4)])
+        if prev is not None and (assign == prev).all():
+            break
+        prev = assign
+    got = sorted(vectors.lloyd_from_given_centres(spark, folder).collect())
+    assert [r.size for r in got] == [int((assign == k).sum()) for k in range(4)]
+    assert np.allclose(np.array([r.centre for r in got]), centres)
+
+
 def test_cost_equals_sum_of_assigned_distances(spark, data_root):
     folder = _folder(data_root, "sf0.001")
     cost = vectors.kmeans_cost_given_centres(spark, folder).first()
