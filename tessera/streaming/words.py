@@ -44,17 +44,21 @@ def contains_counts(stream: DataFrame, needles: tuple[str, ...] = ("a", "b"), te
 
 
 def _word_combiner():
-    """Per-partition word counts, so a hot word reaches its state group as one row per task."""
+    """Per-partition word counts in Arrow, so a hot word reaches its state group as one row per task."""
 
     def run(batches):
-        import pandas as pd
-
-        total = None
-        for pdf in batches:
-            counts = pdf["word"].value_counts(dropna=True)
-            total = counts if total is None else total.add(counts, fill_value=0)
-        if total is not None and len(total):
-            yield pd.DataFrame({"word": total.index.astype(object), "c": total.values.astype("int64")})
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        parts = []
+        for batch in batches:
+            words = batch.column(0).drop_null()
+            if len(words):
+                vc = pc.value_counts(words)
+                parts.append(pa.table({"word": vc.field("values"), "c": pc.cast(vc.field("counts"), pa.int64())}))
+        if parts:
+            merged = pa.concat_tables(parts).group_by("word").aggregate([("c", "sum")])
+            yield from merged.select(["word", "c_sum"]).rename_columns(["word", "c"]).to_batches()
 
     return run
 
@@ -92,7 +96,7 @@ def count_changelog(word_stream: DataFrame, chunk: int = CHANGELOG_CHUNK) -> Dat
     """
     ranges = (
         word_stream.select("word")
-        .mapInPandas(_word_combiner(), "word string, c long")
+        .mapInArrow(_word_combiner(), "word string, c long")
         .groupBy("word")
         .applyInPandasWithState(
             _count_so_far(chunk),
