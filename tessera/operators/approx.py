@@ -23,12 +23,14 @@ def distinct_estimate(df: DataFrame, col: str, alias: str, rsd: float = 0.01, ex
 
     HyperLogLog++ with relative standard deviation ``rsd``.  When the estimate
     is below ``exact_below`` the distinct set is small, so the exact count is
-    taken instead and small vocabularies come out exact.
+    taken instead and small vocabularies come out exact.  The single number
+    is returned as a one-row DataFrame, so reading it does not rescan the input.
     """
+    spark = df.sparkSession
     estimate = df.agg(F.approx_count_distinct(col, rsd)).first()[0]
     if estimate < exact_below:
-        return df.agg(F.count_distinct(col).cast("double").alias(alias))
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(alias))
+        estimate = df.agg(F.count_distinct(col)).first()[0]
+    return spark.range(1).select(F.lit(float(estimate)).alias(alias))
 
 
 def _summarize(col: str, k: int):

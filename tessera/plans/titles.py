@@ -99,14 +99,16 @@ def sampled_top_words(
     """Top ``k`` terms of a seeded sample of titles; ties go to the smaller term.
 
     A row drawn twice counts twice.  The ranked terms are written one per line
-    in rank order.
+    in rank order, beside a small table of the ranked counts.
     """
     out = out or run_folder(spark, "sampled_top_words")
     sample = sampling.seeded_sample(spark, _titles(spark, folder), "line_id", seed, draws)
     counts = text.term_counts(sample, _stops(spark, folder))
     top = text.top_k(counts, [F.col("n").desc(), F.col("term").asc()], k)
-    write_key_values(top, f"{out}/ranked", "term", "n", order_by=[-F.col("n"), F.col("term")], single_file=True)
-    return _counts_from(spark, f"{out}/ranked")
+    top.coalesce(1).write.parquet(f"{out}/ranked_counts")
+    ranked = spark.read.parquet(f"{out}/ranked_counts")
+    write_lines(ranked, f"{out}/ranked", "term", order_by=[-F.col("n"), F.col("term")], single_file=True)
+    return ranked
 
 
 def line_contains_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,7 +72,7 @@ def test_lines_containing_numbers_lines(spark):
 
 
 def _python_terms(lines, stops):
-    """Brute-force reference tokenizer: the same rules written with Python's re and str.lower."""
+    """Brute-force tokenizer: the same rules written with Python's re and str.lower."""
     out = []
     for t in lines:
         if t is None:
