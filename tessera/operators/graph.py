@@ -42,13 +42,21 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
 
 
 def connected_components(
-    vertices: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS, id_col: str = "id"
+    vertices: DataFrame,
+    edges: DataFrame,
+    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    id_col: str = "id",
+    shortcut: bool = True,
 ) -> DataFrame:
     """``(id, component)``: weakly connected components labelled by their smallest id.
 
     Edges count in both directions.  Labels start at the least of a vertex's
     own id and its neighbours' ids; afterwards only vertices whose label dropped
-    send it to their neighbours.  The loop stops at the exact fixed point.
+    send it to their neighbours.  With ``shortcut`` every vertex whose label
+    dropped also takes its new label's own label (pointer jumping), so a chain
+    of length L settles in about log L rounds instead of L.  Labels are always
+    ids of the same component and never grow, so the loop stops at the exact
+    fixed point either way.
     """
     checkpoint_root(vertices.sparkSession)
     adj = _settle(undirected(edges).repartition("a"))
@@ -67,9 +75,15 @@ def connected_components(
             .groupBy(adj["b"].alias("id"))
             .agg(F.min("label").alias("offer"))
         )
-        improved = _settle(
-            offers.join(labels, "id").where(F.col("offer") < F.col("label")).select("id", F.col("offer").alias("label"))
+        improved = offers.join(labels, "id").where(F.col("offer") < F.col("label")).select(
+            "id", F.col("offer").alias("label")
         )
+        if shortcut:
+            parents = labels.select(F.col("id").alias("_parent"), F.col("label").alias("_up"))
+            improved = improved.join(parents, F.col("label") == F.col("_parent"), "left").select(
+                "id", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label")
+            )
+        improved = _settle(improved)
         if improved.isEmpty():
             break
         previous = (labels, frontier)

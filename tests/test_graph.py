@@ -149,3 +149,11 @@ def test_unreachable_sentinel(spark):
     v, e = _graph(spark, [0, 1, 2], [(0, 1)])
     got = {r.id: r.distance for r in graph.shortest_paths(v, e, 0, unreachable=2147483647).collect()}
     assert got == {0: 0, 1: 1, 2: 2147483647}
+
+
+def test_pointer_jumping_settles_long_chains_in_few_rounds(spark):
+    v, e = _graph(spark, list(range(64)), [(i, i + 1) for i in range(63)])
+    with pytest.raises(graph.RoundLimitReached):
+        graph.connected_components(v, e, max_rounds=12, shortcut=False)
+    got = {r.id: r.component for r in graph.connected_components(v, e, max_rounds=12).collect()}
+    assert got == {i: 0 for i in range(64)}
