@@ -91,6 +91,27 @@ def parse_weighted_lines(lines: DataFrame, line_id: str = "line_id", text: str =
     return ParsedLines(kept, bad)
 
 
+def read_link_lists(spark: SparkSession, path: str) -> ParsedLines:
+    """Parse a file or folder of ``SRC: DST DST ...`` lines."""
+    from tessera.sources.text_files import read_numbered_lines
+
+    return parse_link_lines(read_numbered_lines(spark, path))
+
+
+def read_adjacency(spark: SparkSession, path: str) -> ParsedLines:
+    """Parse a file or folder of ``ID NBR NBR ...`` lines."""
+    from tessera.sources.text_files import read_numbered_lines
+
+    return parse_adjacency_lines(read_numbered_lines(spark, path))
+
+
+def read_weighted_adjacency(spark: SparkSession, path: str) -> ParsedLines:
+    """Parse a file or folder of ``ID DST:W DST:W ...`` lines."""
+    from tessera.sources.text_files import read_numbered_lines
+
+    return parse_weighted_lines(read_numbered_lines(spark, path))
+
+
 def edges_of(kept: DataFrame) -> DataFrame:
     """``(line_id, src, dst)`` per listed target, repeats kept."""
     return kept.select("line_id", "src", F.explode("targets").alias("dst"))
@@ -138,6 +159,11 @@ def to_json_vertex_lines(vertices: DataFrame, value: str = "value") -> DataFrame
     return vertices.select(line.alias("value"))
 
 
+def write_json_vertices(vertices: DataFrame, path: str, value: str = "value") -> None:
+    """Write ``(id, value, edges)`` rows as JSON vertex lines into a new folder."""
+    to_json_vertex_lines(vertices, value).write.mode("errorifexists").text(path)
+
+
 def read_json_vertex_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(id, value, edges)`` from a folder of JSON vertex lines."""
     raw = spark.read.text(path)

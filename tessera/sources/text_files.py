@@ -66,3 +66,12 @@ def _write_text(df, path, line, order_by, single_file):
         if single_file:
             df = df.coalesce(1)
     df.write.mode("errorifexists").text(path)
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_id, text)`` for every line of a file or folder of text files.
+
+    ``line_id`` is unique and increases with file and line order
+    (``monotonically_increasing_id``); it has gaps between partitions.
+    """
+    return read_lines(spark, path).select(F.monotonically_increasing_id().alias("line_id"), "text")
