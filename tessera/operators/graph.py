@@ -139,15 +139,19 @@ def shortest_paths(
             .groupBy(out["dst"].alias("id"))
             .agg(F.min(F.col("d") + F.col("w")).alias("offer"))
         )
-        improved = _settle(
-            offers.join(dist, "id", "left")
-            .where(F.col("d").isNull() | (F.col("offer") < F.col("d")))
-            .select("id", F.col("offer").alias("d"))
-        )
+        if weight is None:
+            # Breadth-first: every vertex reached for the first time is final.
+            improved = _settle(offers.join(dist, "id", "left_anti").select("id", F.col("offer").alias("d")))
+        else:
+            improved = _settle(
+                offers.join(dist, "id", "left")
+                .where(F.col("d").isNull() | (F.col("offer") < F.col("d")))
+                .select("id", F.col("offer").alias("d"))
+            )
         if improved.isEmpty():
             break
         previous = (dist, frontier)
-        dist = _settle(_overlay(dist, improved, "d"))
+        dist = _settle(dist.unionByName(improved) if weight is None else _overlay(dist, improved, "d"))
         frontier = improved
         _release(*previous)
     else:
