@@ -1,10 +1,10 @@
 """Clustering and classification on ``array<double>`` feature columns.
 
 Model fitting uses ``pyspark.ml`` (k-means, random forest).  Assignment to
-given centres is a column expression (``zip_with`` and ``aggregate`` per
-centre, then ``array_min`` over ``(distance, cluster)`` structs), so it runs in
-generated code with the centres as literals; only k centres ever reach the
-driver.
+given centres is a column expression (the squared distance to each literal
+centre unrolled into arithmetic, then ``array_min`` over ``(distance,
+cluster)`` structs), so it runs in generated code; only k centres ever reach
+the driver.
 """
 
 from __future__ import annotations
@@ -21,10 +21,18 @@ Centres = Sequence[Sequence[float]]
 
 
 def squared_distance(features: Column, centre: Sequence[float]) -> Column:
-    """Squared Euclidean distance between an ``array<double>`` column and a literal point."""
-    point = F.array(*[F.lit(float(x)) for x in centre])
-    diffs = F.zip_with(features, point, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
+    """Squared Euclidean distance between an ``array<double>`` column and a literal point.
+
+    Unrolled over the centre's coordinates into plain arithmetic, summed left
+    to right, so it compiles into generated code with no lambda evaluation.
+    New centres mean new code to compile (a fixed cost per round of Lloyd's
+    iteration), which large inputs repay many times over.
+    """
+    total = F.lit(0.0)
+    for i, x in enumerate(centre):
+        diff = F.get(features, i) - F.lit(float(x))
+        total = total + diff * diff
+    return total
 
 
 def nearest_centre(features: Column, centres: Centres) -> Column:
