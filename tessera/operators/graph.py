@@ -67,8 +67,9 @@ def connected_components(
         .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label"))
     )
     frontier = labels.where(F.col("label") < F.col("id"))
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
+    for round_no in range(max_rounds):
+        # Later frontiers are the previous round's improvements, already known non-empty.
+        if round_no == 0 and frontier.isEmpty():
             break
         offers = (
             frontier.join(adj, frontier["id"] == adj["a"])
@@ -131,8 +132,8 @@ def shortest_paths(
     ids = vertices.select(F.col(id_col).alias("id"))
     dist = _settle(ids.where(F.col("id") == F.lit(source)).select("id", zero.alias("d")))
     frontier = dist
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
+    for round_no in range(max_rounds):
+        if round_no == 0 and frontier.isEmpty():
             break
         offers = (
             frontier.join(out, frontier["id"] == out["src"])
