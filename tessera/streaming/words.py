@@ -19,6 +19,8 @@ from tessera.functions.text import stream_words as split_stream_words
 
 # The changelog emits occurrence numbers in ranges of at most this many per row.
 CHANGELOG_CHUNK = 1_000_000
+# Word buckets of the changelog state; each holds the running counts of its words.
+STATE_BUCKETS = 1024
 
 
 def words(stream: DataFrame, text: str = "text", keep: tuple[str, ...] = ("event_id",)) -> DataFrame:
@@ -63,45 +65,65 @@ def _word_combiner():
     return run
 
 
-def _count_so_far(chunk: int):
-    """State function: per word, the occurrences seen before this batch and how many arrived."""
+def _bucket_counter(chunk: int):
+    """State function per word bucket: running counts of its words, as parallel arrays.
+
+    For each word of the batch it emits the range of occurrence numbers the
+    batch adds, split into pieces of at most ``chunk`` numbers.
+    """
 
     def run(key, batches, state):
+        import numpy as np
         import pandas as pd
 
-        seen = state.get[0] if state.exists else 0
-        added = 0
+        if state.exists:
+            words, counts = state.get
+            seen = pd.Series(np.asarray(counts, dtype="int64"), index=pd.Index(list(words), dtype=object))
+        else:
+            seen = pd.Series(dtype="int64", index=pd.Index([], dtype=object))
+        batch = None
         for pdf in batches:
-            added += int(pdf["c"].sum())
-        state.update((seen + added,))
-        starts = list(range(seen, seen + added, chunk))
-        yield pd.DataFrame(
-            {
-                "word": [key[0]] * len(starts),
-                "start": starts,
-                "stop": [min(s + chunk, seen + added) for s in starts],
-            }
-        )
+            part = pdf.groupby("word", sort=False)["c"].sum()
+            batch = part if batch is None else batch.add(part, fill_value=0)
+        if batch is None or batch.empty:
+            return
+        batch = batch.astype("int64")
+        before = seen.reindex(batch.index, fill_value=0).to_numpy(dtype="int64")
+        after = before + batch.to_numpy(dtype="int64")
+        seen = seen.add(batch, fill_value=0).astype("int64")
+        state.update((list(seen.index), [int(x) for x in seen.to_numpy()]))
+        pieces = (after - before + chunk - 1) // chunk
+        which = np.repeat(np.arange(len(batch)), pieces)
+        first_piece = np.repeat(np.cumsum(pieces) - pieces, pieces)
+        starts = before[which] + (np.arange(int(pieces.sum())) - first_piece) * chunk
+        stops = np.minimum(starts + chunk, after[which])
+        yield pd.DataFrame({"word": batch.index.to_numpy(dtype=object)[which], "start": starts, "stop": stops})
 
     return run
 
 
-def count_changelog(word_stream: DataFrame, chunk: int = CHANGELOG_CHUNK) -> DataFrame:
+def count_changelog(word_stream: DataFrame, chunk: int = CHANGELOG_CHUNK, state_buckets: int = STATE_BUCKETS) -> DataFrame:
     """``(word, n)`` for every occurrence: a word seen three times emits 1, 2 and 3.
 
     Each task first counts its words (a stateless map-side combine), so a word
-    that dominates a batch arrives at its state group as one row per task.
-    Per-word state holds the count so far; the state function emits ranges of
-    occurrence numbers, which the JVM expands into rows.
+    that dominates a batch arrives as one row per task.  Words are then hashed
+    into ``state_buckets`` groups whose state holds the running count of every
+    word in the bucket: Python runs once per bucket per micro-batch, however
+    many distinct words arrive, and each bucket's state grows with the
+    vocabulary divided by ``state_buckets`` (raise it for larger vocabularies).
+    The state function emits ranges of occurrence numbers, which the JVM
+    expands into rows.
     """
+    bucket = F.pmod(F.xxhash64("word"), F.lit(state_buckets))
     ranges = (
         word_stream.select("word")
         .mapInArrow(_word_combiner(), "word string, c long")
-        .groupBy("word")
+        .withColumn("bucket", bucket)
+        .groupBy("bucket")
         .applyInPandasWithState(
-            _count_so_far(chunk),
+            _bucket_counter(chunk),
             "word string, start long, stop long",
-            "seen long",
+            "words array<string>, counts array<bigint>",
             "append",
             GroupStateTimeout.NoTimeout,
         )

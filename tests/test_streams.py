@@ -101,3 +101,16 @@ def test_word_count_runner_resumes(spark, scratch):
     _write_batch(spark, src, [(2, "y")], "part2")
     run_word_count_stream(spark, src, f"{scratch}/sink", f"{scratch}/ck", schema=SCHEMA).awaitTermination()
     assert {r.word: r.n for r in latest_by_key(spark, f"{scratch}/sink", "word", "n").collect()} == {"x": 2, "y": 2}
+
+
+def test_changelog_splits_long_ranges(spark, scratch):
+    from tessera.streaming.sources import read_stream
+    from tessera.streaming.words import count_changelog, start_append, words
+
+    src = f"{scratch}/in"
+    _write_batch(spark, src, [(1, "x x x x x y"), (2, "x z")], "part1")
+    stream = read_stream(spark, src, SCHEMA)
+    log = count_changelog(words(stream, keep=()), chunk=2, state_buckets=3)
+    start_append(log, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    got = sorted((r.word, r.n) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("x", i) for i in range(1, 7)] + [("y", 1), ("z", 1)]
