@@ -31,7 +31,7 @@ def sentence_stream_landing(
     out = out or run_folder(spark, "sentence_landing")
     stream = read_stream(spark, _source_path(folder, source), SENTENCES, max_files_per_trigger=max_files_per_trigger)
     sw.start_append(stream, f"{out}/landed", f"{out}/checkpoint").awaitTermination()
-    return spark.read.schema(SENTENCES).parquet(f"{out}/landed")
+    return sw.read_file_sink(spark, f"{out}/landed", SENTENCES)
 
 
 def stream_words(
@@ -41,7 +41,7 @@ def stream_words(
     out = out or run_folder(spark, "stream_words")
     stream = read_stream(spark, _source_path(folder, source), SENTENCES, max_files_per_trigger=max_files_per_trigger)
     sw.start_append(sw.words(stream), f"{out}/words", f"{out}/checkpoint").awaitTermination()
-    return spark.read.schema("event_id bigint, pos int, word string").parquet(f"{out}/words")
+    return sw.read_file_sink(spark, f"{out}/words", "event_id bigint, pos int, word string")
 
 
 def stream_word_count(
@@ -65,7 +65,7 @@ def stream_count_changelog(
     stream = read_stream(spark, _source_path(folder, source), SENTENCES, max_files_per_trigger=max_files_per_trigger)
     log = sw.count_changelog(sw.words(stream, keep=()))
     sw.start_append(log, f"{out}/changelog", f"{out}/checkpoint").awaitTermination()
-    return spark.read.schema("word string, n bigint").parquet(f"{out}/changelog")
+    return sw.read_file_sink(spark, f"{out}/changelog", "word string, n bigint")
 
 
 def stream_top_words(
@@ -77,7 +77,7 @@ def stream_top_words(
     stream = read_stream(spark, _source_path(folder, source), SENTENCES, max_files_per_trigger=max_files_per_trigger)
     top = sw.top_words(sw.words(stream, keep=()), 10)
     sw.start_to_folders(top, f"{out}/top", f"{out}/checkpoint", "complete").awaitTermination()
-    return sw.latest_batch(spark, f"{out}/top").select("word", "n")
+    return sw.latest_batch(spark, f"{out}/top", "word string, n bigint").select("word", "n")
 
 
 def stream_line_contains_counts(
@@ -88,7 +88,9 @@ def stream_line_contains_counts(
     stream = read_stream(spark, _source_path(folder, source), SENTENCES, max_files_per_trigger=max_files_per_trigger)
     counts = sw.contains_counts(stream, NEEDLES)
     sw.start_to_folders(counts, f"{out}/counts", f"{out}/checkpoint", "complete").awaitTermination()
-    snap = sw.latest_batch(spark, f"{out}/counts")
+    snap = sw.latest_batch(spark, f"{out}/counts", ", ".join(f"n{i} bigint" for i in range(len(NEEDLES))))
+    if snap.isEmpty():
+        return spark.createDataFrame([(nd, 0) for nd in NEEDLES], "needle string, n bigint")
     return snap.select(
         F.inline(F.array(*[F.struct(F.lit(nd).alias("needle"), F.col(f"n{i}").alias("n")) for i, nd in enumerate(NEEDLES)]))
     )

@@ -10,6 +10,7 @@ reads the same whether or not a batch was replayed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -187,14 +188,30 @@ def run_word_count_stream(
     return start_to_folders(counts, sink, checkpoint, "update", available_now, trigger_seconds)
 
 
-def latest_by_key(spark: SparkSession, sink: str, key: str, value: str) -> DataFrame:
+def read_file_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """Rows of a Parquet file sink; empty when the stream has not committed a batch yet."""
+    try:
+        return spark.read.schema(schema).parquet(sink)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _sink_rows(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """All rows of a batch-folder sink; a stream that has run no batch yet has an empty sink."""
+    try:
+        return spark.read.parquet(sink)
+    except AnalysisException:
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+
+
+def latest_by_key(spark: SparkSession, sink: str, key: str, value: str, schema: str | None = None) -> DataFrame:
     """Current ``(key, value)`` from a batch-folder sink: the value of the latest batch per key."""
-    rows = spark.read.parquet(sink)
+    rows = _sink_rows(spark, sink, schema or f"{key} string, {value} bigint")
     return rows.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
 
 
-def latest_batch(spark: SparkSession, sink: str) -> DataFrame:
+def latest_batch(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """Rows of the latest batch of a batch-folder sink (for complete-mode snapshots)."""
-    rows = spark.read.parquet(sink)
+    rows = _sink_rows(spark, sink, schema)
     last = rows.agg(F.max("batch_id")).first()[0]
     return rows.where(F.col("batch_id") == F.lit(last)).drop("batch_id").distinct()

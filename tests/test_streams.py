@@ -114,3 +114,15 @@ def test_changelog_splits_long_ranges(spark, scratch):
     start_append(log, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     got = sorted((r.word, r.n) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("x", i) for i in range(1, 7)] + [("y", 1), ("z", 1)]
+
+
+def test_jobs_on_an_empty_stream(spark, scratch):
+    src = f"{scratch}/empty"
+    os.makedirs(src)
+    assert streams.sentence_stream_landing(spark, "", out=f"{scratch}/a", source=src).count() == 0
+    assert streams.stream_words(spark, "", out=f"{scratch}/b", source=src).count() == 0
+    assert streams.stream_word_count(spark, "", out=f"{scratch}/c", source=src).count() == 0
+    assert streams.stream_count_changelog(spark, "", out=f"{scratch}/d", source=src).count() == 0
+    assert streams.stream_top_words(spark, "", out=f"{scratch}/e", source=src).count() == 0
+    counts = streams.stream_line_contains_counts(spark, "", out=f"{scratch}/f", source=src).collect()
+    assert {r.needle: r.n for r in counts} == {"a": 0, "b": 0}
