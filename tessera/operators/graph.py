@@ -35,10 +35,14 @@ def _release(*frames: DataFrame) -> None:
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Distinct ``(a, b)`` pairs with both directions of every non-loop edge."""
+    """Distinct ``(a, b)`` pairs with both directions of every non-loop edge, hash-partitioned by ``a``.
+
+    Partitioning by ``a`` first lets the de-duplication run inside each
+    partition, so building the table costs one shuffle.
+    """
     fwd = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     rev = edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
-    return fwd.unionByName(rev).where(F.col("a") != F.col("b")).distinct()
+    return fwd.unionByName(rev).where(F.col("a") != F.col("b")).repartition("a").distinct()
 
 
 def connected_components(
@@ -59,7 +63,7 @@ def connected_components(
     fixed point either way.
     """
     checkpoint_root(vertices.sparkSession)
-    adj = _settle(undirected(edges).repartition("a"))
+    adj = _settle(undirected(edges))
     least_nbr = adj.groupBy("a").agg(F.min("b").alias("m"))
     labels = _settle(
         vertices.select(F.col(id_col).alias("id"))
@@ -127,7 +131,7 @@ def shortest_paths(
         cost = (F.col(weight) if isinstance(weight, str) else weight).cast("double")
         zero = F.lit(0.0)
     out = _settle(
-        edges.select("src", "dst", cost.alias("w")).groupBy("src", "dst").agg(F.min("w").alias("w")).repartition("src")
+        edges.select("src", "dst", cost.alias("w")).repartition("src").groupBy("src", "dst").agg(F.min("w").alias("w"))
     )
     ids = vertices.select(F.col(id_col).alias("id"))
     dist = _settle(ids.where(F.col("id") == F.lit(source)).select("id", zero.alias("d")))
