@@ -3,24 +3,18 @@
 Draw ``i`` takes the row at position
 ``int(first 15 hex digits of sha1(seed || ':' || i)) mod R`` in the order of a
 unique key.  Positions come from a range-partitioned, checkpointed copy of the
-key: per-partition counts give offsets, so no global window or single task ever
-holds all rows.
+table: per-partition counts give the offsets and the row count, so the input is
+read once, and no global window or single task ever holds all rows.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.broadcast import broadcast_known
 from tessera.session import checkpoint_root
 
-# Rows per range partition when numbering rows in key order.
-ROWS_PER_PARTITION = 2_000_000
-
-
 def normalize_seed(seed: str) -> str:
     """Seeds are compared trimmed and lower-cased: 'Title Sample' and 'title sample' agree."""
     return seed.strip().lower()
@@ -32,16 +26,18 @@ def draw_position(seed: str, draw: Column, rows: int) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint") % F.lit(rows)
 
 
-def dense_positions(df: DataFrame, key: str, rows: int, position: str = "position") -> DataFrame:
-    """``df`` with ``position``, the 0-based rank of unique ``key`` in ascending order.
+def dense_positions(df: DataFrame, key: str, parts: int | None = None, position: str = "position") -> tuple[DataFrame, int]:
+    """``df`` with ``position``, the 0-based rank of unique ``key`` in ascending order, and the row count.
 
-    The key is range-partitioned and sorted within partitions, then checkpointed
-    so the partition boundaries are fixed once; ``monotonically_increasing_id``
-    gives the index within each partition and a small table of per-partition
-    counts gives the offsets.
+    The key is range-partitioned (``parts`` partitions, by default the session's
+    shuffle width) and sorted within partitions, then checkpointed so the
+    partition boundaries are fixed once.  ``monotonically_increasing_id``
+    gives the index within each partition; the per-partition row counts (one
+    small row per partition) give the offsets and the total.
     """
-    checkpoint_root(df.sparkSession)
-    parts = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         df.repartitionByRange(parts, key)
         .sortWithinPartitions(key)
@@ -49,17 +45,19 @@ def dense_positions(df: DataFrame, key: str, rows: int, position: str = "positio
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, subset=["_offset"])
+    counts = sorted((r["_part"], r["_rows"]) for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).collect())
+    offsets, total = [], 0
+    for part, rows in counts:
+        offsets.append((part, total))
+        total += rows
+    offset_table = spark.createDataFrame(offsets, "_part int, _offset bigint")
     within = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return (
-        ordered.join(broadcast_known(offsets, parts), "_part")
+    numbered = (
+        ordered.join(broadcast_known(offset_table, len(offsets)), "_part")
         .withColumn(position, F.col("_offset") + within)
         .drop("_part", "_mid", "_offset")
     )
+    return numbered, total
 
 
 def seeded_sample(
@@ -70,10 +68,9 @@ def seeded_sample(
     Positions follow ascending ``key`` (unique).  The draw table has a size set
     by the caller, so it is broadcast to the numbered rows when it is small.
     """
-    rows = df.count()
-    draw_ids = spark.range(draws).withColumnRenamed("id", "draw")
+    numbered, rows = dense_positions(df, key)
     if rows == 0:
         return df.select(F.lit(None).cast("bigint").alias("draw"), *df.columns).limit(0)
+    draw_ids = spark.range(draws).withColumnRenamed("id", "draw")
     picks = draw_ids.select("draw", draw_position(seed, F.col("draw"), rows).alias("position"))
-    numbered = dense_positions(df, key, rows)
     return numbered.join(broadcast_known(picks, draws), "position").select("draw", *df.columns)

@@ -34,11 +34,11 @@ def test_sample_is_independent_of_partitioning(spark):
     assert a == b and len(a) == 300
 
 
-def test_dense_positions_across_many_partitions(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "ROWS_PER_PARTITION", 7)
+def test_dense_positions_across_many_partitions(spark):
     df = _rows(spark, 50, gap=11).repartition(5)
-    got = sorted((r.position, r.line_id) for r in sampling.dense_positions(df, "line_id", 50).collect())
-    assert got == [(i, i * 11 + 5) for i in range(50)]
+    numbered, rows = sampling.dense_positions(df, "line_id", parts=7)
+    assert rows == 50
+    assert sorted((r.position, r.line_id) for r in numbered.collect()) == [(i, i * 11 + 5) for i in range(50)]
 
 
 def test_empty_input_gives_no_rows(spark):
