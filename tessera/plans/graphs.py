@@ -2,8 +2,9 @@
 
 ``adjacency_lines`` holds ``ID NBR NBR ...`` lines and ``weighted_lines``
 ``ID DST:W DST:W ...`` lines.  The iterative work runs in
-``operators.graph``; these jobs parse, quarantine, publish text lines and
-return what they published.
+``operators.graph``; these jobs parse once into a table of lines partitioned
+by status (``status=quarantined`` is the quarantine side table), run from the
+typed kept lines, publish text lines and return what they published.
 """
 
 from __future__ import annotations
@@ -20,10 +21,9 @@ from tessera.sources.graphs import (
     parse_weighted_lines,
     read_json_vertex_lines,
     to_json_vertex_lines,
+    stage_lines,
     vertices_of,
     weighted_edges_of,
-    write_parsed,
-    write_quarantine,
 )
 from tessera.sources.tables import read_table
 from tessera.sources.text_files import read_key_values, write_key_values
@@ -55,8 +55,9 @@ def _read_values(spark: SparkSession, path: str, key: str, value: str, value_typ
 def adjacency_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse adjacency lines into vertex and edge tables; malformed lines go to quarantine."""
     out = out or run_folder(spark, "adjacency_ingest")
-    parsed = _adjacency(spark, folder)
-    write_parsed(parsed, out, edges_of(parsed.kept), vertices_of(parsed.kept))
+    parsed = stage_lines(_adjacency(spark, folder), f"{out}/lines")
+    edges_of(parsed.kept).write.parquet(f"{out}/edges")
+    vertices_of(parsed.kept).write.parquet(f"{out}/vertices")
     return spark.read.parquet(f"{out}/edges")
 
 
@@ -67,8 +68,7 @@ def connected_components(spark: SparkSession, folder: str, out: str | None = Non
     labelling if the round limit is reached.
     """
     out = out or run_folder(spark, "connected_components")
-    parsed = _adjacency(spark, folder)
-    write_quarantine(parsed, out)
+    parsed = stage_lines(_adjacency(spark, folder), f"{out}/lines")
     cc = graph.connected_components(vertices_of(parsed.kept), edges_of(parsed.kept))
     _write_values(cc.select(F.col("id").alias("vertex_id"), "component"), f"{out}/components", "vertex_id", "component")
     return _read_values(spark, f"{out}/components", "vertex_id", "component", "bigint")
@@ -89,8 +89,8 @@ def _hops(spark: SparkSession, folder: str, source: int) -> tuple[ParsedLines, D
 def shortest_hops(spark: SparkSession, folder: str, out: str | None = None, source: int = HOPS_SOURCE) -> DataFrame:
     """Fewest directed edges from ``source`` to every vertex, written ``vertex<TAB>distance``."""
     out = out or run_folder(spark, "shortest_hops")
-    parsed, hops = _hops(spark, folder, source)
-    write_quarantine(parsed, out)
+    parsed = stage_lines(_adjacency(spark, folder), f"{out}/lines")
+    hops = graph.shortest_paths(vertices_of(parsed.kept), edges_of(parsed.kept), source)
     _write_values(hops.select(F.col("id").alias("vertex_id"), "distance"), f"{out}/hops", "vertex_id", "distance")
     return _read_values(spark, f"{out}/hops", "vertex_id", "distance", "bigint")
 
@@ -104,8 +104,9 @@ def hop_histogram(spark: SparkSession, folder: str, source: int = HOPS_SOURCE) -
 def weighted_adjacency_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Parse weighted adjacency lines into ``(line_id, src, dst, weight)``; bad lines go to quarantine."""
     out = out or run_folder(spark, "weighted_adjacency_ingest")
-    parsed = _weighted(spark, folder)
-    write_parsed(parsed, out, weighted_edges_of(parsed.kept), vertices_of(parsed.kept, weighted=True))
+    parsed = stage_lines(_weighted(spark, folder), f"{out}/lines")
+    weighted_edges_of(parsed.kept).write.parquet(f"{out}/edges")
+    vertices_of(parsed.kept, weighted=True).write.parquet(f"{out}/vertices")
     return spark.read.parquet(f"{out}/edges")
 
 
@@ -114,8 +115,7 @@ def weighted_shortest_paths(
 ) -> DataFrame:
     """Least total weight from ``source`` along edge direction, written ``vertex<TAB>distance``."""
     out = out or run_folder(spark, "weighted_shortest_paths")
-    parsed = _weighted(spark, folder)
-    write_quarantine(parsed, out)
+    parsed = stage_lines(_weighted(spark, folder), f"{out}/lines")
     dist = graph.shortest_paths(
         vertices_of(parsed.kept, weighted=True), weighted_edges_of(parsed.kept), source, weight="weight"
     )
@@ -148,8 +148,7 @@ def weighted_paths_json(
     layout (value NULL when unreachable).  Returns the result lines read back.
     """
     out = out or run_folder(spark, "weighted_paths_json")
-    parsed = _weighted(spark, folder)
-    write_quarantine(parsed, out)
+    parsed = stage_lines(_weighted(spark, folder), f"{out}/lines")
     records = _vertex_records(parsed.kept).withColumn("value", F.lit(0))
     to_json_vertex_lines(records).write.text(f"{out}/input")
 

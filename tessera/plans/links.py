@@ -1,8 +1,10 @@
 """Link-list jobs: ingest, degrees, orphans, popularity, league ranks, components and hops.
 
 ``link_lines`` holds one raw ``SRC: DST DST ...`` line per row.  Every job
-parses it the same way (``sources.graphs.parse_link_lines``); jobs that
-publish results also set malformed lines aside in a quarantine table.
+parses it the same way (``sources.graphs.parse_link_lines``).  Jobs that
+publish results parse once into a table of lines partitioned by status, whose
+``status=quarantined`` part is the quarantine side table, and work from its
+typed ``status=kept`` part.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import approx, graph, links
 from tessera.session import run_folder
-from tessera.sources.graphs import ParsedLines, edges_of, parse_link_lines, vertices_of, write_quarantine
+from tessera.sources.graphs import ParsedLines, edges_of, parse_link_lines, stage_lines, vertices_of
 from tessera.sources.tables import read_table
 from tessera.sources.text_files import read_key_values, read_lines, write_key_values, write_lines
 
@@ -30,10 +32,9 @@ def _members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_list_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Parse link lists into a link table ``(line_id, src, dst)``; malformed lines go to quarantine."""
+    """Parse link lists into a link table ``(line_id, src, dst)`` and a page table; bad lines go to quarantine."""
     out = out or run_folder(spark, "link_list_ingest")
-    parsed = _parsed(spark, folder)
-    write_quarantine(parsed, out)
+    parsed = stage_lines(_parsed(spark, folder), f"{out}/lines")
     edges_of(parsed.kept).write.parquet(f"{out}/links")
     vertices_of(parsed.kept).select(F.col("id").alias("page_id")).write.parquet(f"{out}/pages")
     return spark.read.parquet(f"{out}/links")
@@ -52,8 +53,7 @@ def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Pages nothing links to, written one id per line in ascending order."""
     out = out or run_folder(spark, "orphan_pages")
-    parsed = _parsed(spark, folder)
-    write_quarantine(parsed, out)
+    parsed = stage_lines(_parsed(spark, folder), f"{out}/lines")
     write_lines(links.orphan_pages(parsed.kept), f"{out}/orphans", "page_id", order_by=[F.col("page_id")])
     return read_lines(spark, f"{out}/orphans").select(F.col("text").cast("bigint").alias("page_id"))
 
@@ -66,8 +66,7 @@ def dangling_pages(spark: SparkSession, folder: str) -> DataFrame:
 def top_popular_links(spark: SparkSession, folder: str, out: str | None = None, k: int = TOP_PAGES) -> DataFrame:
     """The ``k`` most linked pages, written ``page<TAB>n`` least linked first."""
     out = out or run_folder(spark, "top_popular_links")
-    parsed = _parsed(spark, folder)
-    write_quarantine(parsed, out)
+    parsed = stage_lines(_parsed(spark, folder), f"{out}/lines")
     top = links.top_linked_pages(links.in_degree(parsed.kept), k)
     write_key_values(
         top, f"{out}/top", "page_id", "n", order_by=[F.col("n"), F.col("page_id").cast("string")], single_file=True
@@ -94,8 +93,7 @@ def popularity_league(spark: SparkSession, folder: str, out: str | None = None)
     Written as ``page<TAB>rank`` lines.
     """
     out = out or run_folder(spark, "popularity_league")
-    parsed = _parsed(spark, folder)
-    write_quarantine(parsed, out)
+    parsed = stage_lines(_parsed(spark, folder), f"{out}/lines")
     counts = links.member_in_degree(edges_of(parsed.kept), _members(spark, folder))
     ranked = links.rank_by_count(counts).select("page_id", "rank")
     write_key_values(ranked, f"{out}/ranks", "page_id", "rank", order_by=[F.col("page_id")])

@@ -18,10 +18,29 @@ _WS_CLASS = r"\t\n\x0B\f\r "
 
 
 class ParsedLines(NamedTuple):
-    """Kept lines ``(line_id, src, targets)`` and quarantined ``(line_id, text)``."""
+    """Kept lines ``(line_id, src, targets)``, quarantined ``(line_id, text)``, and both tagged by ``status``."""
 
     kept: DataFrame
     quarantined: DataFrame
+    tagged: DataFrame
+
+
+def _split_tagged(tagged: DataFrame) -> ParsedLines:
+    kept = tagged.where(F.col("status") == "kept").select("line_id", "src", "targets")
+    bad = tagged.where(F.col("status") == "quarantined").select("line_id", "text")
+    return ParsedLines(kept, bad, tagged)
+
+
+def stage_lines(parsed: ParsedLines, path: str) -> ParsedLines:
+    """Write the parsed lines once, partitioned by ``status``, and read them back.
+
+    ``path/status=quarantined`` is the quarantine side table and
+    ``path/status=kept`` holds the typed lines, so the text is parsed a single
+    time however many outputs a job derives from it.
+    """
+    spark = parsed.tagged.sparkSession
+    parsed.tagged.write.mode("errorifexists").partitionBy("status").parquet(path)
+    return _split_tagged(spark.read.schema(parsed.tagged.schema).parquet(path))
 
 
 def _is_id(token: Column) -> Column:
@@ -38,13 +57,14 @@ def _parse_ids(lines: DataFrame, pattern: str, line_id: str, text: str) -> Parse
     has_tokens = F.size("_tok") > 0
     valid = F.forall("_tok", _is_id)
     ids = F.transform("_tok", lambda t: t.try_cast("bigint"))
-    kept = tok.where(has_tokens & valid).select(
+    tagged = tok.where(has_tokens).select(
         F.col(line_id).alias("line_id"),
-        F.get(ids, 0).alias("src"),
-        F.slice(ids, 2, F.greatest(F.size(ids) - 1, F.lit(0))).alias("targets"),
+        F.when(~valid, F.col(text)).alias("text"),
+        F.when(valid, F.get(ids, 0)).alias("src"),
+        F.when(valid, F.slice(ids, 2, F.greatest(F.size(ids) - 1, F.lit(0)))).alias("targets"),
+        F.when(valid, F.lit("kept")).otherwise(F.lit("quarantined")).alias("status"),
     )
-    bad = tok.where(has_tokens & ~valid).select(F.col(line_id).alias("line_id"), F.col(text).alias("text"))
-    return ParsedLines(kept, bad)
+    return _split_tagged(tagged)
 
 
 def parse_link_lines(lines: DataFrame, line_id: str = "line_id", text: str = "text") -> ParsedLines:
@@ -82,13 +102,14 @@ def parse_weighted_lines(lines: DataFrame, line_id: str = "line_id", text: str =
             F.regexp_extract(t, pair, 2).try_cast("double").alias("weight"),
         ),
     )
-    kept = tok.where(has_tokens & valid).select(
+    tagged = tok.where(has_tokens).select(
         F.col(line_id).alias("line_id"),
-        F.get(F.col("_tok"), 0).try_cast("bigint").alias("src"),
-        targets.alias("targets"),
+        F.when(~valid, F.col(text)).alias("text"),
+        F.when(valid, F.get(F.col("_tok"), 0).try_cast("bigint")).alias("src"),
+        F.when(valid, targets).alias("targets"),
+        F.when(valid, F.lit("kept")).otherwise(F.lit("quarantined")).alias("status"),
     )
-    bad = tok.where(has_tokens & ~valid).select(F.col(line_id).alias("line_id"), F.col(text).alias("text"))
-    return ParsedLines(kept, bad)
+    return _split_tagged(tagged)
 
 
 def read_link_lists(spark: SparkSession, path: str) -> ParsedLines:
@@ -138,6 +159,7 @@ def write_parsed(parsed: ParsedLines, out: str, edges: DataFrame, vertices: Data
 
 
 def write_quarantine(parsed: ParsedLines, out: str) -> None:
+    """Write only the quarantined lines to ``out/quarantine``."""
     parsed.quarantined.write.mode("errorifexists").parquet(f"{out}/quarantine")
 
 
