@@ -97,6 +97,8 @@ def connected_components(
         _release(*previous)
     else:
         raise RoundLimitReached(f"components did not converge within {max_rounds} rounds")
+    # The result reads the checkpointed labels; cached copies are no longer needed.
+    _release(adj, labels, frontier)
     return labels.select(F.col("id"), F.col("label").alias("component"))
 
 
@@ -161,6 +163,7 @@ def shortest_paths(
         _release(*previous)
     else:
         raise RoundLimitReached(f"shortest paths did not converge within {max_rounds} rounds")
+    _release(out, dist, frontier)
     distance = F.col("d")
     if unreachable is not None:
         distance = F.coalesce(distance, F.lit(unreachable).cast("bigint" if weight is None else "double"))
