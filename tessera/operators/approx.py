@@ -2,7 +2,7 @@
 
 * ``distinct_estimate``: HyperLogLog++ (``approx_count_distinct``); fixed-size
   registers per task, so the shuffle does not grow with the data.
-* ``frequent_items``: Misra-Gries summaries built per task and merged by key
+* ``frequent_items``: Misra-Gries summaries built per task (in Arrow) and merged by key
   (mergeable summaries: the merged undercount stays below N / (k + 1)).
 * ``quantiles``: ``percentile_approx`` (Greenwald-Khanna), always a value of the data.
 """
@@ -34,31 +34,40 @@ def distinct_estimate(df: DataFrame, col: str, alias: str, rsd: float = 0.01, ex
 
 
 def _summarize(col: str, k: int):
-    """Per-task Misra-Gries summary; self-contained so tasks need only pandas."""
+    """Per-task Misra-Gries summary in Arrow; self-contained so tasks need only pyarrow."""
 
     def run(batches):
-        import pandas as pd
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
-        def compress(counts):
-            # Subtract the (k+1)-th largest count and keep what stays positive.
-            if len(counts) <= k:
-                return counts
-            cut = counts.nlargest(k + 1).iloc[-1]
-            reduced = counts - cut
-            return reduced[reduced > 0]
+        def merge(tables):
+            grouped = pa.concat_tables(tables).group_by(col).aggregate([("n", "sum")])
+            return grouped.select([col, "n_sum"]).rename_columns([col, "n"])
 
-        acc = pd.Series(dtype="int64")
+        def compress(table):
+            # Subtract the (k+1)-th largest count and keep what stays positive.
+            if table.num_rows <= k:
+                return table
+            ordered = table.sort_by([("n", "descending")])
+            reduced = pc.subtract(ordered["n"], ordered["n"][k])
+            keep = pc.greater(reduced, 0)
+            return pa.table({col: ordered[col].filter(keep), "n": reduced.filter(keep)})
+
+        acc = pa.table({col: pa.array([], pa.string()), "n": pa.array([], pa.int64())})
         total = 0
-        for pdf in batches:
-            values = pdf[col].dropna()
+        for batch in batches:
+            values = batch.column(0).drop_null()
             total += len(values)
-            acc = acc.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(acc) > 4 * k:
-                acc = compress(acc)
+            if len(values):
+                vc = pc.value_counts(values)
+                part = pa.table({col: vc.field("values"), "n": pc.cast(vc.field("counts"), pa.int64())})
+                acc = merge([acc, part])
+                if acc.num_rows > 4 * k:
+                    acc = compress(acc)
         acc = compress(acc)
-        items = pd.DataFrame({col: acc.index.astype(object), "n": acc.values.astype("int64"), "total": 0})
-        tail = pd.DataFrame({col: [None], "n": [0], "total": [total]})
-        yield pd.concat([items, tail], ignore_index=True)
+        items = pa.table({col: acc[col], "n": acc["n"], "total": pa.array([0] * acc.num_rows, pa.int64())})
+        tail = pa.table({col: pa.array([None], pa.string()), "n": pa.array([0], pa.int64()), "total": pa.array([total], pa.int64())})
+        yield from pa.concat_tables([items, tail]).to_batches()
 
     return run
 
@@ -82,7 +91,7 @@ def frequent_items(
     k = int(math.ceil(2 / max_error_share))
     schema = f"{col} string, n bigint, total bigint"
     checkpoint_root(df.sparkSession)
-    summaries = df.select(col).mapInPandas(_summarize(col, k), schema).checkpoint(eager=True)
+    summaries = df.select(col).mapInArrow(_summarize(col, k), schema).checkpoint(eager=True)
     total = summaries.agg(F.sum("total")).first()[0] or 0
     threshold = (min_share - max_error_share / 2) * total
     return (
