@@ -113,6 +113,7 @@ def lloyd(
 
 
 def to_vector(df: DataFrame, features: str = "features", out: str = "vector") -> DataFrame:
+    """``df`` plus ``out``, the ``array<double>`` features as an ML vector for ``pyspark.ml``."""
     return df.withColumn(out, array_to_vector(F.col(features)))
 
 

@@ -28,6 +28,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` in ``folder``: ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
