@@ -124,18 +124,27 @@ def weighted_shortest_paths(
 
 
 def _vertex_records(kept: DataFrame) -> DataFrame:
-    """``(id, edges)`` per vertex, out-edges in line then listed order; target-only vertices get []."""
-    listed = kept.select("src", "line_id", F.posexplode("targets").alias("pos", "e"))
-    grouped = listed.groupBy("src").agg(
-        F.sort_array(F.collect_list(F.struct("line_id", "pos", "e"))).alias("_edges")
+    """``(id, edges)`` per vertex, out-edges in line then listed order; target-only vertices get [].
+
+    One grouping by vertex id: listed edges carry their position, and every
+    source and target id adds an edge-less row so that it gets a record.
+    Partial aggregation folds the many edge-less rows of popular targets.
+    """
+    edge_type = "struct<dst:bigint,weight:double>"
+    listed = kept.select(F.col("src").alias("id"), "line_id", F.posexplode("targets").alias("pos", "e"))
+    sources = kept.select(
+        F.col("src").alias("id"), F.lit(None).cast("bigint").alias("line_id"),
+        F.lit(None).cast("int").alias("pos"), F.lit(None).cast(edge_type).alias("e"),
+    )
+    targets = kept.select(
+        F.explode(F.transform("targets", lambda t: t["dst"])).alias("id"), F.lit(None).cast("bigint").alias("line_id"),
+        F.lit(None).cast("int").alias("pos"), F.lit(None).cast(edge_type).alias("e"),
     )
-    ids = vertices_of(kept, weighted=True)
-    return ids.join(grouped, ids["id"] == grouped["src"], "left").select(
-        "id",
-        F.coalesce(
-            F.transform("_edges", lambda x: x["e"]), F.array().cast("array<struct<dst:bigint,weight:double>>")
-        ).alias("edges"),
+    rows = listed.unionByName(sources).unionByName(targets)
+    grouped = rows.groupBy("id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("e").isNotNull(), F.struct("line_id", "pos", "e")))).alias("_edges")
     )
+    return grouped.select("id", F.transform("_edges", lambda x: x["e"]).alias("edges"))
 
 
 def weighted_paths_json(
