@@ -78,25 +78,25 @@ def _masked(values: DataFrame, masks: Column) -> DataFrame:
     return values.withColumn("mask", F.explode(masks)).withColumn("key", F.col("value").bitwiseAND(F.col("mask")))
 
 
-def close_pairs(values: DataFrame, max_distance: int = 3, crowded: int = CROWDED) -> DataFrame:
+def close_pairs(
+    values: DataFrame, max_distance: int = 3, blocks: int = BLOCKS, crowded: int = CROWDED
+) -> DataFrame:
     """``(a, b)`` with ``a < b``: all pairs of the distinct 64-bit ``value`` that differ in 1 to ``max_distance`` bits.
 
     A pair is listed once for each block key that its two values share.
     """
-    outer = block_masks(list(range(64)), max_distance)
+    outer = block_masks(list(range(64)), max_distance, blocks)
     keyed = _masked(values.select("value"), F.array(*[F.lit(_signed(m)) for m in outer]))
     counted = keyed.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n"))
     full = settled(counted.where(F.col("n") > crowded).select("mask", "key"))
     if not full.isEmpty():
         full = bounded_broadcast(full)
+        narrower = lambda mask: block_masks([b for b in range(64) if not mask >> b & 1], max_distance, blocks)
         inner = F.create_map(
             *[
                 part
                 for m in outer
-                for part in (
-                    F.lit(_signed(m)),
-                    F.array(*[F.lit(_signed(m | x)) for x in block_masks([b for b in range(64) if not m >> b & 1], max_distance)]),
-                )
+                for part in (F.lit(_signed(m)), F.array(*[F.lit(_signed(m | x)) for x in narrower(m)]))
             ]
         )
         narrowed = keyed.join(full, ["mask", "key"], "left_semi").select("value", inner[F.col("mask")].alias("masks"))
