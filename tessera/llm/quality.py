@@ -8,6 +8,8 @@ n-grams, so long and short texts compare, and one fixed threshold decides.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,27 +44,36 @@ def repeated_words(words: Column) -> Column:
         place = lambda i: F.bitwise_not(low).bitwiseAND(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
         windows = F.transform(words, lambda _, i: place(i).bitwiseOR(i.cast("bigint")))
         hashed = F.sort_array(F.slice(windows, 1, F.size(words) - 2))
-        same = lambda x, y: F.coalesce(x.bitwiseXOR(y) <= low, F.lit(False)) & (x.bitwiseXOR(y) >= 0)
-        twice = lambda s: F.filter(s, lambda x, i: same(x, F.get(s, i + 1)) | same(x, F.get(s, i - 1)))
+        # Outside the array there is no neighbour, and a comparison with it is never true.
+        twice = lambda s: F.filter(
+            s,
+            lambda x, i: (x.bitwiseOR(low) == F.get(s, i + 1).bitwiseOR(low))
+            | (x.bitwiseOR(low) == F.get(s, i - 1).bitwiseOR(low)),
+        )
         return bind(hashed, lambda s: covered(F.transform(twice(s), lambda x: x.bitwiseAND(low))))
 
     low = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(F.size(words)))) - 1
     return F.when(F.size(words) >= 4, bind(low, among)).otherwise(F.lit(0).cast("bigint"))
 
 
-def buckets_at(words: Column, word: Column, at: Column) -> list[Column]:
-    """The buckets of the single word at a place and of the pair that it begins."""
-    bucket = lambda hashed: F.pmod(hashed, F.lit(BUCKETS)).cast("int")
-    return [bucket(word), bucket(F.xxhash64(word, F.get(words, at + 1)))]
+def ngrams_at(words: Column, word: Column, at: Column) -> list[Column]:
+    """The hashes of the single word at a place and of the pair that it begins."""
+    return [word, F.xxhash64(word, F.get(words, at + 1))]
+
+
+def bucket_of(ngram: Column) -> Column:
+    return ngram.bitwiseAND(F.lit(BUCKETS - 1).cast("bigint")).cast("int")
 
 
 def log_ratios(docs: DataFrame, trusted: Column, text_col: str = "text") -> DataFrame:
     """``(bucket, weight)``: log ratio of each bucket's share in ``trusted`` rows and in all rows, add-one smoothed."""
     words = word_hashes(F.col(text_col))
-    grams = bind(words, lambda w: F.flatten(F.transform(w, lambda x, i: F.array(*buckets_at(w, x, i)))))
+    named = lambda w, x, i: F.struct(*[g.alias(f"gram{n}") for n, g in enumerate(ngrams_at(w, x, i))])
+    grams = bind(words, lambda w: F.transform(w, lambda x, i: named(w, x, i)))
     listed = docs.select(trusted.cast("int").alias("good"), grams.alias("grams"))
     counted = (
-        listed.select("good", F.explode("grams").alias("bucket"))
+        listed.select("good", F.inline("grams"))
+        .select("good", F.explode(F.array(bucket_of(F.col("gram0")), bucket_of(F.col("gram1")))).alias("bucket"))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("raw"), F.sum("good").alias("good"))
     )
@@ -77,7 +88,8 @@ def mean_log_ratio(words: Column, weights: Column) -> Column:
     """The mean weight of the n-grams of the hashed ``words``, null without words; ``weights`` is indexed by bucket."""
 
     def total(w: Column, by_bucket: Column) -> Column:
-        parts = F.transform(w, lambda x, i: sum(F.get(by_bucket, b) for b in buckets_at(w, x, i)))
+        weight = lambda ngram: F.get(by_bucket, bucket_of(ngram))
+        parts = F.transform(w, lambda x, i: weight(ngrams_at(w, x, i)[0]) + weight(ngrams_at(w, x, i)[1]))
         return F.aggregate(parts, F.lit(0.0), lambda acc, x: acc + x)
 
     return F.when(F.size(words) > 0, bind(weights, lambda by_bucket: total(words, by_bucket)) / (2 * F.size(words)))
@@ -98,7 +110,7 @@ def measured(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", text_c
     )
     measures = docs.select(id_col, text_col, by_bucket.alias("by_bucket")).select(
         id_col,
-        F.length(F.regexp_replace(text, SPACES, "")).cast("bigint").alias("word_chars"),
+        F.length(reduce(lambda t, space: F.replace(t, F.lit(space), F.lit("")), " \t\n\v\f\r", text)).cast("bigint").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
         F.explode(F.array(from_words)).alias("w"),
