@@ -25,7 +25,7 @@ WORDS = re.compile(r"[^\W_]+")
 # Items searched for in one pass over the documents; more take further passes.
 ITEMS_PER_PASS = 20_000
 # Words of documents, and windows, that a task handles at a time.
-WORDS_AT_ONCE, WINDOWS_AT_ONCE = 2_000_000, 100_000
+WORDS_AT_ONCE, WINDOWS_AT_ONCE = 1_000_000, 100_000
 
 
 def edit_distance(a: tuple, b: tuple, limit: int) -> int:
@@ -200,9 +200,9 @@ def find_leaks(
 
             for batch in batches:
                 rows, coded, size = [], [], 0
-                for row, text in enumerate(batch.column(1).to_pylist()):
+                for row, text in enumerate(batch.column(1)):
                     rows.append(row)
-                    coded.append(finder.code(text))
+                    coded.append(finder.code(text.as_py()))
                     size += len(coded[-1])
                     if size >= WORDS_AT_ONCE:
                         yield found(rows, coded, batch.column(0))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.corpus import read_corpus_table
+from tessera.llm.corpus import in_slices, read_corpus_table
 
 # Phrases that name a licence wherever their words stand side by side.
 PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
@@ -214,7 +214,7 @@ def scan_licences(
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = LicenceScanner(phrases, templates, min_run, min_cover)
-        for batch in batches:
+        for batch in in_slices(batches):
             counts, places, spans = [], [], []
             for text in batch.column(1).to_pylist():
                 words = words_of(text)

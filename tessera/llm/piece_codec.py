@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.corpus import read_corpus_table
+from tessera.llm.corpus import in_slices, read_corpus_table
 
 MARKER = "▁"
 # Chunks a task remembers before its table starts anew.
-TABLE_SIZE = 400_000
+TABLE_SIZE = 100_000
 
 
 class _ChunkTable(dict):
@@ -82,7 +82,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
         # The library puts a marker before what it encodes, so a chunk goes in without its first one.
         table = _ChunkTable(lambda chunk: as_bytes(processor.encode(chunk[1:])) if len(chunk) > 1 else lone)
         chunks = re.compile(f"{MARKER}+[^{MARKER}]*").findall
-        for batch in batches:
+        for batch in in_slices(batches):
             parts = [
                 b"".join([table[c] for c in chunks(MARKER + text.replace(" ", MARKER))]) + end if text else end
                 for text in batch.column(1).to_pylist()
@@ -124,7 +124,7 @@ def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: st
             whole = "".join([table[data[a:b]] for a, b in zip(cuts, cuts[1:])])
             return whole[1:] if marked[ids[0]] else whole
 
-        for batch in batches:
+        for batch in in_slices(batches):
             lists = batch.column(1)
             values, offsets = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
             texts = [text(values[a:b].astype("int32")) for a, b in zip(offsets, offsets[1:])]

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.corpus import read_corpus_table, settled
+from tessera.llm.corpus import in_slices, read_corpus_table, settled
 from tessera.operators.broadcast import bounded_broadcast
 from tessera.operators.graph import connected_components
 
@@ -54,7 +54,7 @@ def fingerprints(
         return int(np.packbits(2 * votes > count, bitorder="little").view("<i8")[0])
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             made = pa.array([fingerprint(t) for t in batch.column(1).to_pylist()], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), made], names=[id_col, "fingerprint"])
 

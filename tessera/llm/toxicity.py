@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.corpus import read_corpus_table, settled
+from tessera.llm.corpus import in_slices, read_corpus_table, settled
 
 # Symbols of the language model: 0 between words, a to z, the small letters of Latin-1, any other letter.
 FIRST_LATIN, OTHER = 0xDF, 60
@@ -45,7 +45,7 @@ TRIPLED = re.compile(r"(.)\1\1")
 # Stems that a model keeps, and how many labelled texts it learns from at most.
 MAX_STEMS, MAX_EXAMPLES = 20_000, 20_000
 # Words that a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def _symbol_table() -> np.ndarray:
@@ -72,7 +72,7 @@ def character_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SYMBOLS**3, dtype=np.int64)
-        for batch in batches:
+        for batch in in_slices(batches):
             for text in batch.column(0).to_pylist():
                 s = symbols(f"  {text.lower()} ")
                 np.add.at(counts, (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], 1)
@@ -91,6 +91,7 @@ class CharacterModel:
         for row in counts.collect():
             grams[row["gram"]] = row["n"]
         three = grams.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
+        three[0, 0] = three[:, 0].sum(axis=0)  # a word's start, whatever came before
         one = three.sum(axis=(0, 1)) + 1
         two = three.sum(axis=0) + 5 * one / one.sum()
         two /= two.sum(axis=1, keepdims=True)
@@ -111,7 +112,8 @@ class CharacterModel:
                     options.append((None, 0, REPEATED))
             else:
                 options += [(c, ord(c) - 96, REPLACED) for c in STAND_INS.get(char, "")]
-                options += [(None, 0, DROPPED if char in STAND_INS else BETWEEN), (" ", 0, BETWEEN)]
+                between = DROPPED if char in STAND_INS else BETWEEN
+                options += [(None, 0, between), (" ", 0, between)]
                 if char in "*#" and 0 < i < len(noisy) - 1 and letters[i - 1] and letters[i + 1]:
                     options += [(chr(97 + c), c + 1, HIDDEN) for c in range(26)]
             following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
@@ -120,7 +122,7 @@ class CharacterModel:
                     if said is None or (said == " " and b == 0):
                         state, total, way = (a, b), cost + extra, path
                     else:
-                        state, total, way = (b, number), cost + extra + float(costs[a, b, number]), (path, said)
+                        state, total, way = (b if number else 0, number), cost + extra + float(costs[a, b, number]), (path, said)
                     if state not in following or total < following[state][0]:
                         following[state] = (total, way)
             states = following
@@ -175,7 +177,7 @@ def stem_weights(examples: DataFrame, model: CharacterModel, max_stems: int = MA
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, counts = Restorer(model), (Counter(), Counter())
-        for batch in batches:
+        for batch in in_slices(batches):
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 counts[toxic].update({s for w in restorer.words(text) for s in stems(w)})
         seen = list(counts[1]) + [s for s in counts[0] if s not in counts[1]]
@@ -208,7 +210,7 @@ def toxic_evidence(docs: DataFrame, model: CharacterModel, weights: dict[str, fl
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(model)
         weight: dict[str, float] = defaultdict(float)
-        for batch in batches:
+        for batch in in_slices(batches):
             evidence, words = [], []
             for text in batch.column(1).to_pylist():
                 found = []
