@@ -18,7 +18,7 @@ LINE_BREAKS = "\r\n"
 CASED_STOP_WORDS = ("the", "a", "an", "and", "of", "to", "in", "am", "is", "are", "at", "not")
 
 # Java's String.trim strips every code point from U+0000 to U+0020 at both ends.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Stream words break at ASCII whitespace, digits and ASCII punctuation except '-' and '|'.
 _STREAM_SEPARATORS = r"[\t\n\x0B\f\r 0-9!" + r'"' + r"#$%&'()*+,./:;<=>?@\[\\\]^_`{}~]+"

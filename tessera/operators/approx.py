@@ -1,75 +1,29 @@
 """Approximate aggregates for inputs too large to count or sort exactly.
 
-* ``distinct_estimate``: HyperLogLog++ (``approx_count_distinct``); fixed-size
-  registers per task, so the shuffle does not grow with the data.
-* ``frequent_items``: Misra-Gries summaries built per task (in Arrow) and merged by key
-  (mergeable summaries: the merged undercount stays below N / (k + 1)).
+Each is one built-in aggregate whose sketch has a fixed size per task, so the
+shuffle does not grow with the data:
+
+* ``distinct_estimate``: a theta sketch;
+* ``frequent_items``: a frequent-items sketch (``approx_top_k``);
 * ``quantiles``: ``percentile_approx`` (Greenwald-Khanna), always a value of the data.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
-
 
-def distinct_estimate(df: DataFrame, col: str, alias: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def distinct_estimate(df: DataFrame, col: str, alias: str, log_size: int = 16) -> DataFrame:
     """One row with the estimated number of distinct ``col`` values.
 
-    HyperLogLog++ with relative standard deviation ``rsd``.  When the estimate
-    is below ``exact_below`` the distinct set is small, so the exact count is
-    taken instead and small vocabularies come out exact.  The single number
-    is returned as a one-row DataFrame, so reading it does not rescan the input.
+    The sketch holds up to ``2 ** log_size`` values exactly and samples beyond
+    that, with a relative standard error below ``2 ** (-log_size / 2)``.
     """
-    spark = df.sparkSession
-    estimate = df.agg(F.approx_count_distinct(col, rsd)).first()[0]
-    if estimate < exact_below:
-        estimate = df.agg(F.count_distinct(col)).first()[0]
-    return spark.range(1).select(F.lit(float(estimate)).alias(alias))
-
-
-def _summarize(col: str, k: int):
-    """Per-task Misra-Gries summary in Arrow; self-contained so tasks need only pyarrow."""
-
-    def run(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        def merge(tables):
-            grouped = pa.concat_tables(tables).group_by(col).aggregate([("n", "sum")])
-            return grouped.select([col, "n_sum"]).rename_columns([col, "n"])
-
-        def compress(table):
-            # Subtract the (k+1)-th largest count and keep what stays positive.
-            if table.num_rows <= k:
-                return table
-            ordered = table.sort_by([("n", "descending")])
-            reduced = pc.subtract(ordered["n"], ordered["n"][k])
-            keep = pc.greater(reduced, 0)
-            return pa.table({col: ordered[col].filter(keep), "n": reduced.filter(keep)})
-
-        acc = pa.table({col: pa.array([], pa.string()), "n": pa.array([], pa.int64())})
-        total = 0
-        for batch in batches:
-            values = batch.column(0).drop_null()
-            total += len(values)
-            if len(values):
-                vc = pc.value_counts(values)
-                part = pa.table({col: vc.field("values"), "n": pc.cast(vc.field("counts"), pa.int64())})
-                acc = merge([acc, part])
-                if acc.num_rows > 4 * k:
-                    acc = compress(acc)
-        acc = compress(acc)
-        items = pa.table({col: acc[col], "n": acc["n"], "total": pa.array([0] * acc.num_rows, pa.int64())})
-        tail = pa.table({col: pa.array([None], pa.string()), "n": pa.array([0], pa.int64()), "total": pa.array([total], pa.int64())})
-        yield from pa.concat_tables([items, tail]).to_batches()
-
-    return run
+    sketch = F.theta_sketch_agg(col, log_size)
+    return df.agg(F.theta_sketch_estimate(sketch).cast("double").alias(alias))
 
 
 def frequent_items(
@@ -78,28 +32,23 @@ def frequent_items(
     min_share: float = 0.005,
     max_error_share: float = 0.001,
     alias: str = "n_estimate",
+    tracked: int = 65_536,
 ) -> DataFrame:
     """``(col, alias)``: values whose share of all N rows may reach ``min_share``.
 
-    Each task keeps a Misra-Gries summary of ``k = 2 / max_error_share``
-    counters; summaries merge by summing per value, so an estimate falls short
-    of the true count by at most ``N / (k + 1) < max_error_share * N / 2``.
-    Rows are kept when the estimate reaches ``(min_share - max_error_share / 2) * N``:
-    every value with a true share of ``min_share`` is kept, none with a true
-    share below half of it, and at most ``1 / (min_share - max_error_share / 2)`` rows come out.
+    Values are kept when their estimate reaches ``(min_share - max_error_share / 2) * N``,
+    which at most ``1 / (min_share - max_error_share / 2)`` of them can.  The
+    sketch tracks ``tracked`` values, so its error is a small part of
+    ``max_error_share * N``.
     """
-    k = int(math.ceil(2 / max_error_share))
-    schema = f"{col} string, n bigint, total bigint"
-    checkpoint_root(df.sparkSession)
-    summaries = df.select(col).mapInArrow(_summarize(col, k), schema).checkpoint(eager=True)
-    total = summaries.agg(F.sum("total")).first()[0] or 0
-    threshold = (min_share - max_error_share / 2) * total
-    return (
-        summaries.where(F.col(col).isNotNull())
-        .groupBy(col)
-        .agg(F.sum("n").alias(alias))
-        .where(F.col(alias) >= F.lit(threshold))
-        .where(F.col(alias) > 0)
+    least = min_share - max_error_share / 2
+    values = df.where(F.col(col).isNotNull())
+    found = values.agg(
+        F.call_function("approx_top_k", F.col(col), F.lit(int(2 / least)), F.lit(tracked)).alias("_top"), F.count(F.lit(1)).alias("_rows")
+    )
+    items = found.select("_rows", F.explode("_top").alias("_item"))
+    return items.where(F.col("_item.count") >= least * F.col("_rows")).select(
+        F.col("_item.item").alias(col), F.col("_item.count").alias(alias)
     )
 
 

@@ -3,7 +3,7 @@
 Every round is a join of the vertices that changed in the previous round (the
 frontier) with the edge table, a ``min`` per target and a join with the
 current state.  Only vertices whose value strictly improved go on, as in a
-vertex program that votes to halt.  State is checkpointed each round to the
+vertex program that votes to halt.  Each round checkpoints its improvements to the
 shared checkpoint folder, so plans stay short and survive executor loss; the
 driver only learns whether anything changed.  Reaching ``max_rounds`` raises
 instead of returning a partial answer.
@@ -11,6 +11,8 @@ instead of returning a partial answer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +36,49 @@ def _release(*frames: DataFrame) -> None:
         df.unpersist()
 
 
+class _Least:
+    """The least value per id, as a settled table and the improvements settled since.
+
+    A round adds only what it improved; after ``MERGE_AFTER`` rounds the parts
+    become one table again.
+    """
+
+    MERGE_AFTER = 10
+
+    def __init__(self, rows: DataFrame, value: str):
+        self.parts, self.value = [_settle(rows)], value
+
+    def rows(self) -> DataFrame:
+        """All values, older ones of an id included."""
+        return reduce(DataFrame.unionByName, self.parts)
+
+    def current(self) -> DataFrame:
+        if len(self.parts) == 1:
+            return self.parts[0]
+        return self.rows().groupBy("id").agg(F.min(self.value).alias(self.value))
+
+    def add(self, improved: DataFrame) -> None:
+        self.parts.append(improved)
+        if len(self.parts) > self.MERGE_AFTER:
+            merged = _settle(self.current())
+            _release(*self.parts[:-1])
+            self.parts = [merged]
+
+    def release(self) -> DataFrame:
+        """The final values, read from the checkpoints; cached copies go."""
+        _release(*self.parts)
+        return self.current()
+
+
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Distinct ``(a, b)`` pairs with both directions of every non-loop edge, hash-partitioned by ``a``.
+    """Distinct ``(a, b)`` pairs with both directions of every non-loop edge.
 
-    Partitioning by ``a`` first lets the de-duplication run inside each
-    partition, so building the table costs one shuffle.
+    Repeats are dropped in each task before the shuffle, which spreads the
+    edges of a hub over all partitions.
     """
-    fwd = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    rev = edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
-    return fwd.unionByName(rev).where(F.col("a") != F.col("b")).repartition("a").distinct()
+    ends = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+    both = edges.where(F.col(src) != F.col(dst)).select(F.inline(F.array(ends(src, dst), ends(dst, src))))
+    return both.distinct()
 
 
 def connected_components(
@@ -65,12 +101,13 @@ def connected_components(
     checkpoint_root(vertices.sparkSession)
     adj = _settle(undirected(edges))
     least_nbr = adj.groupBy("a").agg(F.min("b").alias("m"))
-    labels = _settle(
+    labels = _Least(
         vertices.select(F.col(id_col).alias("id"))
         .join(least_nbr, F.col("id") == F.col("a"), "left")
-        .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label"))
+        .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label")),
+        "label",
     )
-    frontier = labels.where(F.col("label") < F.col("id"))
+    frontier = labels.current().where(F.col("label") < F.col("id"))
     for round_no in range(max_rounds):
         # Later frontiers are the previous round's improvements, already known non-empty.
         if round_no == 0 and frontier.isEmpty():
@@ -80,32 +117,28 @@ def connected_components(
             .groupBy(adj["b"].alias("id"))
             .agg(F.min("label").alias("offer"))
         )
-        improved = offers.join(labels, "id").where(F.col("offer") < F.col("label")).select(
-            "id", F.col("offer").alias("label")
+        improved = (
+            offers.join(labels.rows(), "id")
+            .groupBy("id")
+            .agg(F.min("offer").alias("offer"), F.min("label").alias("label"))
+            .where(F.col("offer") < F.col("label"))
+            .select("id", F.col("offer").alias("label"))
         )
         if shortcut:
-            parents = labels.select(F.col("id").alias("_parent"), F.col("label").alias("_up"))
-            improved = improved.join(parents, F.col("label") == F.col("_parent"), "left").select(
-                "id", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label")
+            parents = labels.rows().select(F.col("id").alias("_parent"), F.col("label").alias("_up"))
+            improved = (
+                improved.join(parents, F.col("label") == F.col("_parent"), "left")
+                .groupBy("id")
+                .agg(F.least(F.min("label"), F.min("_up")).alias("label"))
             )
-        improved = _settle(improved)
-        if improved.isEmpty():
+        frontier = _settle(improved)
+        if frontier.isEmpty():
             break
-        previous = (labels, frontier)
-        labels = _settle(_overlay(labels, improved, "label"))
-        frontier = improved
-        _release(*previous)
+        labels.add(frontier)
     else:
         raise RoundLimitReached(f"components did not converge within {max_rounds} rounds")
-    # The result reads the checkpointed labels; cached copies are no longer needed.
-    _release(adj, labels, frontier)
-    return labels.select(F.col("id"), F.col("label").alias("component"))
-
-
-def _overlay(state: DataFrame, updates: DataFrame, value: str) -> DataFrame:
-    """``state`` with the rows of ``updates`` replacing (or adding) values by id."""
-    u = updates.select("id", F.col(value).alias("_new"))
-    return state.join(u, "id", "full_outer").select("id", F.coalesce(F.col("_new"), F.col(value)).alias(value))
+    _release(adj, frontier)
+    return labels.release().select(F.col("id"), F.col("label").alias("component"))
 
 
 def shortest_paths(
@@ -133,11 +166,11 @@ def shortest_paths(
         cost = (F.col(weight) if isinstance(weight, str) else weight).cast("double")
         zero = F.lit(0.0)
     out = _settle(
-        edges.select("src", "dst", cost.alias("w")).repartition("src").groupBy("src", "dst").agg(F.min("w").alias("w"))
+        edges.select("src", "dst", cost.alias("w")).groupBy("src", "dst").agg(F.min("w").alias("w"))
     )
     ids = vertices.select(F.col(id_col).alias("id"))
-    dist = _settle(ids.where(F.col("id") == F.lit(source)).select("id", zero.alias("d")))
-    frontier = dist
+    dist = _Least(ids.where(F.col("id") == F.lit(source)).select("id", zero.alias("d")), "d")
+    frontier = dist.current()
     for round_no in range(max_rounds):
         if round_no == 0 and frontier.isEmpty():
             break
@@ -148,23 +181,23 @@ def shortest_paths(
         )
         if weight is None:
             # Breadth-first: every vertex reached for the first time is final.
-            improved = _settle(offers.join(dist, "id", "left_anti").select("id", F.col("offer").alias("d")))
+            improved = offers.join(dist.rows(), "id", "left_anti")
         else:
-            improved = _settle(
-                offers.join(dist, "id", "left")
+            improved = (
+                offers.join(dist.rows(), "id", "left")
+                .groupBy("id")
+                .agg(F.min("offer").alias("offer"), F.min("d").alias("d"))
                 .where(F.col("d").isNull() | (F.col("offer") < F.col("d")))
-                .select("id", F.col("offer").alias("d"))
             )
-        if improved.isEmpty():
+        frontier = _settle(improved.select("id", F.col("offer").alias("d")))
+        if frontier.isEmpty():
             break
-        previous = (dist, frontier)
-        dist = _settle(dist.unionByName(improved) if weight is None else _overlay(dist, improved, "d"))
-        frontier = improved
-        _release(*previous)
+        dist.add(frontier)
     else:
         raise RoundLimitReached(f"shortest paths did not converge within {max_rounds} rounds")
-    _release(out, dist, frontier)
+    _release(out, frontier)
+    reached = dist.release()
     distance = F.col("d")
     if unreachable is not None:
         distance = F.coalesce(distance, F.lit(unreachable).cast("bigint" if weight is None else "double"))
-    return ids.join(dist, "id", "left").select("id", distance.alias("distance"))
+    return ids.join(reached, "id", "left").select("id", distance.alias("distance"))

@@ -9,24 +9,27 @@ spans all pages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.broadcast import bounded_broadcast
 
 
+def _counted(kept: DataFrame, for_source: Column, for_target: int) -> DataFrame:
+    """``(page_id, c)`` for the source and every target of each line, read once."""
+    part = lambda page, c: F.struct(page.alias("page_id"), c.cast("bigint").alias("c"))
+    targets = F.transform("targets", lambda t: part(t, F.lit(for_target)))
+    return kept.select(F.inline(F.concat(F.array(part(F.col("src"), for_source)), targets)))
+
+
 def in_degree(kept: DataFrame) -> DataFrame:
     """``(page_id, n)``: links into every page, 0 for pages only seen as sources."""
-    sources = kept.select(F.col("src").alias("page_id"), F.lit(0).cast("bigint").alias("c"))
-    targets = kept.select(F.explode("targets").alias("page_id"), F.lit(1).cast("bigint").alias("c"))
-    return sources.unionByName(targets).groupBy("page_id").agg(F.sum("c").alias("n"))
+    return _counted(kept, F.lit(0), 1).groupBy("page_id").agg(F.sum("c").alias("n"))
 
 
 def out_degree(kept: DataFrame) -> DataFrame:
     """``(page_id, n)``: links out of every page over all its lines, 0 for target-only pages."""
-    sources = kept.select(F.col("src").alias("page_id"), F.size("targets").cast("bigint").alias("c"))
-    targets = kept.select(F.explode("targets").alias("page_id"), F.lit(0).cast("bigint").alias("c"))
-    return sources.unionByName(targets).groupBy("page_id").agg(F.sum("c").alias("n"))
+    return _counted(kept, F.size("targets"), 0).groupBy("page_id").agg(F.sum("c").alias("n"))
 
 
 def orphan_pages(kept: DataFrame) -> DataFrame:

@@ -59,11 +59,6 @@ def clustering_cost(df: DataFrame, centres: Centres, features: str = "features")
     return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(best["d2"]), F.lit(0.0)).alias("cost"))
 
 
-def cluster_members(assigned: DataFrame, name: str = "name") -> DataFrame:
-    """``(cluster, members)``: the names of each cluster sorted by bytes, repeats kept."""
-    return assigned.groupBy("cluster").agg(F.sort_array(F.collect_list(name)).alias("members"))
-
-
 def lloyd(
     df: DataFrame, centres: Centres, max_rounds: int = 100, features: str = "features"
 ) -> tuple[list[int], list[list[float]], int]:
@@ -159,7 +154,6 @@ def forest_predict(df: DataFrame, model: RandomForestClassificationModel, featur
 
 __all__ = [
     "assign_to_centres",
-    "cluster_members",
     "clustering_cost",
     "forest_fit",
     "forest_predict",

@@ -66,11 +66,13 @@ def seeded_sample(
     """Exactly ``draws`` rows of ``df`` drawn with replacement, as ``(draw, *columns)``.
 
     Positions follow ascending ``key`` (unique).  The draw table has a size set
-    by the caller, so it is broadcast to the numbered rows when it is small.
+    by the caller, so it is broadcast when it is small.  Only the key is numbered;
+    the drawn keys then pick their rows in one plain scan.
     """
-    numbered, rows = dense_positions(df, key)
+    numbered, rows = dense_positions(df.select(key), key)
     if rows == 0:
         return df.select(F.lit(None).cast("bigint").alias("draw"), *df.columns).limit(0)
     draw_ids = spark.range(draws).withColumnRenamed("id", "draw")
     picks = draw_ids.select("draw", draw_position(seed, F.col("draw"), rows).alias("position"))
-    return numbered.join(broadcast_known(picks, draws), "position").select("draw", *df.columns)
+    drawn = numbered.join(broadcast_known(picks, draws), "position").select("draw", F.col(key).alias("_drawn"))
+    return df.join(broadcast_known(drawn, draws), df[key] == drawn["_drawn"]).select("draw", *df.columns)

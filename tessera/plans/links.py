@@ -40,6 +40,23 @@ def link_list_ingest(spark: SparkSession, folder: str, out: str | None = None) -
     return spark.read.parquet(f"{out}/links")
 
 
+def link_list_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write all links of each source page as one `SRC: DST DST ...` line, targets ascending, and read the lines back.
+
+    A page's line holds all its links, because that is the format.
+    """
+    out = out or run_folder(spark, "link_list_export")
+    kept = stage_lines(_parsed(spark, folder), f"{out}/lines").kept
+    pages = kept.groupBy("src").agg(F.array_sort(F.flatten(F.collect_list("targets"))).alias("targets"))
+    targets = F.transform("targets", lambda t: F.concat(F.lit(" "), t.cast("string")))
+    line = F.concat(F.col("src").cast("string"), F.lit(":"), F.array_join(targets, ""))
+    write_lines(pages, f"{out}/link_lists", line)
+    written = read_lines(spark, f"{out}/link_lists").select(F.monotonically_increasing_id().alias("line_id"), "text")
+    return parse_link_lines(written).kept.select(
+        F.col("src").alias("page_id"), F.size("targets").cast("bigint").alias("links"), line.alias("line")
+    )
+
+
 def page_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Links into every page, zero included."""
     return links.in_degree(_parsed(spark, folder).kept)
@@ -148,6 +165,14 @@ WITH toks AS (
 
 LINK_LIST_INGEST_SQL = LINKS_SQL + "SELECT line_id, src, unnest(targets) AS dst FROM parsed"
 
+LINK_LIST_EXPORT_SQL = LINKS_SQL + """, pages AS (
+  SELECT src, list_sort(flatten(list(targets))) AS targets FROM parsed GROUP BY src
+)
+SELECT src AS page_id, len(targets) AS links,
+       src || ':' || array_to_string(list_transform(targets, lambda x: ' ' || x), '') AS line
+FROM pages
+"""
+
 _PAGES = LINKS_SQL + r""", links AS (SELECT line_id, src, unnest(targets) AS dst FROM parsed),
 pages AS (SELECT src AS page_id FROM parsed UNION SELECT dst FROM links),
 indeg AS (

@@ -8,11 +8,11 @@ checkpoint: only new files are read and state carries over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import run_folder
-from tessera.sources.tables import SCHEMAS, table_path
+from tessera.sources.tables import SCHEMAS, read_table, table_path
 from tessera.streaming import words as sw
 from tessera.streaming.sources import read_stream, use_rocksdb_state
 
@@ -80,6 +80,19 @@ def stream_top_words(
     return sw.latest_batch(spark, f"{out}/top", "word string, n bigint").select("word", "n")
 
 
+def top_words_per_source(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of each source feed, ranked from 1; the greater word wins ties.
+
+    Occurrences are counted per source and word before any source is ranked, so
+    a busy feed costs one row per different word.
+    """
+    sentences = read_table(spark, folder, "sentences")
+    counts = sw.words(sentences, keep=("source",)).groupBy("source", "word").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("source").orderBy(F.desc("n"), F.desc("word"))
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("source", "rank", "word", "n")
+
+
 def stream_line_contains_counts(
     spark: SparkSession, folder: str, out: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -115,6 +128,18 @@ WITH pieces AS (
 
 SENTENCE_STREAM_LANDING_SQL = "SELECT event_id, emitted_at, source, text FROM sentences"
 STREAM_WORDS_SQL = _STREAM_WORDS + "SELECT event_id, CAST(pos AS INTEGER) AS pos, word FROM words"
+TOP_WORDS_PER_SOURCE_SQL = """
+WITH pieces AS (
+  SELECT source, text, regexp_split_to_array(text, '[\\t\\n\\x0B\\f\\r 0-9!"#$%&''()*+,./:;<=>?@\\[\\\\\\]^_`{}~]+') AS p
+  FROM sentences WHERE text IS NOT NULL
+), words AS (
+  SELECT source, unnest(CASE WHEN text = '' THEN [''] ELSE
+    list_filter(p, lambda x, i: x <> '' OR (i = 1 AND len(list_filter(p, lambda y: y <> '')) > 0)) END) AS word
+  FROM pieces
+), counts AS (SELECT source, word, count(*) AS n FROM words GROUP BY source, word)
+SELECT source, CAST(row_number() OVER (PARTITION BY source ORDER BY n DESC, word DESC) AS INTEGER) AS rank, word, n
+FROM counts QUALIFY rank <= 10
+"""
 STREAM_WORD_COUNT_SQL = _STREAM_WORDS + "SELECT word, count(*) AS n FROM words GROUP BY word"
 STREAM_COUNT_CHANGELOG_SQL = _STREAM_WORDS + (
     ", totals AS (SELECT word, count(*) AS t FROM words GROUP BY word) "

@@ -91,7 +91,7 @@ def parse_weighted_lines(lines: DataFrame, line_id: str = "line_id", text: str =
     tok = _split(lines, f"[^{_WS_CLASS}]+", text)
     has_tokens = F.size("_tok") > 0
     rest = F.slice(F.col("_tok"), 2, F.greatest(F.size("_tok") - 1, F.lit(0)))
-    pair = r"^([0-9]+):([0-9]+(\.[0-9]+)?)$"
+    pair = r"^([0-9]+):([0-9]+(\.[0-9]+)?)\z"
     valid = _is_id(F.get(F.col("_tok"), 0)) & F.forall(
         rest, lambda t: t.rlike(pair) & F.regexp_extract(t, pair, 1).try_cast("bigint").isNotNull()
     )

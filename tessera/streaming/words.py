@@ -2,10 +2,8 @@
 
 Every job is a Structured Streaming query with its own checkpoint, so a
 stopped job resumes where it left off.  Sinks that hold "current" results are
-written by ``foreachBatch`` into one folder per batch id.  A batch that is
-replayed after a failure writes the same rows into the same folder again, and
-readers take the latest batch per key and drop repeated rows, so the sink
-reads the same whether or not a batch was replayed.
+written by ``foreachBatch`` into one folder per batch id; a batch that is
+replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -136,10 +134,16 @@ def count_changelog(word_stream: DataFrame, chunk: int = CHANGELOG_CHUNK, state_
 
 
 def batch_folder_writer(path: str):
-    """``foreachBatch`` function appending each batch's rows to ``path/batch_id=<id>``."""
+    """``foreachBatch`` function writing each batch's rows to ``path/batch_id=<id>``, once.
+
+    Files appear when their write commits, so a batch that is replayed finds its
+    rows in place and leaves them alone.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
+        folder = f"{path}/batch_id={batch_id}"
+        if _stored(df.sparkSession, folder) is None:
+            df.write.mode("append").parquet(folder)
 
     return write
 
@@ -188,20 +192,26 @@ def run_word_count_stream(
     return start_to_folders(counts, sink, checkpoint, "update", available_now, trigger_seconds)
 
 
+def _stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None when nothing has been written there yet."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def read_file_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """Rows of a Parquet file sink; empty when the stream has not committed a batch yet."""
-    try:
-        return spark.read.schema(schema).parquet(sink)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    rows = _stored(spark, sink, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def _sink_rows(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """All rows of a batch-folder sink; a stream that has run no batch yet has an empty sink."""
-    try:
-        return spark.read.parquet(sink)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    rows = _stored(spark, sink)
+    return spark.createDataFrame([], f"{schema}, batch_id bigint") if rows is None else rows
 
 
 def latest_by_key(spark: SparkSession, sink: str, key: str, value: str, schema: str | None = None) -> DataFrame:

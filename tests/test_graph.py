@@ -33,6 +33,13 @@ def test_components_are_weak_and_labelled_by_least_id(spark):
     assert got == {0: 0, 1: 0, 2: 0, 3: 3}
 
 
+def test_hub_edges_are_combined_before_the_shuffle(spark):
+    star = spark.range(1, 50).selectExpr("0L AS src", "id % 5 + 1 AS dst")
+    plan = graph.undirected(star)._jdf.queryExecution().sparkPlan().toString()
+    assert graph.undirected(star).count() == 10
+    assert "repartition" not in plan.lower()
+
+
 def test_hops_follow_direction_and_leave_unreachable_null(spark):
     v, e = _graph(spark, [0, 1, 2, 3], [(0, 1), (2, 1)])
     assert {r.id: r.distance for r in graph.shortest_paths(v, e, 0).collect()} == {0: 0, 1: 1, 2: None, 3: None}
@@ -40,11 +47,11 @@ def test_hops_follow_direction_and_leave_unreachable_null(spark):
 
 
 def test_weighted_paths_small_graph(spark):
-    lines = ["1 2:1 3:3", "2 3:1 4:10", "3 4:2", "4"]
+    lines = ["7 8:4.5 9:1", "9 8:2 6:8", "8 6:0.5 7:1", "5 7:1"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "line_id bigint, text string")
     kept = parse_weighted_lines(df).kept
-    dist = graph.shortest_paths(vertices_of(kept, weighted=True), weighted_edges_of(kept), 1, weight="weight")
-    assert {r.id: r.distance for r in dist.collect()} == {1: 0.0, 2: 1.0, 3: 2.0, 4: 4.0}
+    dist = graph.shortest_paths(vertices_of(kept, weighted=True), weighted_edges_of(kept), 7, weight="weight")
+    assert {r.id: r.distance for r in dist.collect()} == {7: 0.0, 9: 1.0, 8: 3.0, 6: 3.5, 5: None}
 
 
 def test_round_limit_raises_instead_of_partial_answer(spark):

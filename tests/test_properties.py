@@ -145,3 +145,19 @@ def test_plans_stay_in_the_jvm_without_cross_joins(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
     assert not any(node in plan for node in BAD_JOINS)
+
+
+def test_line_terminators_and_stray_fields_are_set_aside(spark):
+    from tessera.functions.text import strip_control
+    from tessera.sources.graphs import parse_weighted_lines
+    from tessera.sources.vectors import parse_labeled_vectors, parse_named_vectors
+
+    numbers = ",".join(str(i) for i in range(1, 12))
+    cars = [f"ok,{numbers}", f",{numbers},12", f'"",{numbers}', f"x,{numbers}\u0085", f"x,{numbers}\r"]
+    exams = ["1,2,3,4,5,6,7,8,1", "1,2,3,4,5,6,7,8\u0085,1"]
+    table = lambda texts: spark.createDataFrame(list(enumerate(texts)), "line_id bigint, text string")
+    assert [r["line_id"] for r in parse_named_vectors(table(cars)).kept.collect()] == [0]
+    assert [r["line_id"] for r in parse_labeled_vectors(table(exams)).kept.collect()] == [0]
+    assert [r["line_id"] for r in parse_weighted_lines(table(["1 2:1.5", "1 2:1.5\u0085"])).kept.collect()] == [0]
+    odd = spark.createDataFrame([("abc\u0001 ",)], "t string")
+    assert odd.select(strip_control("t").alias("t")).first()["t"] == "abc\u0001 "

@@ -30,6 +30,7 @@ CHECKED = [
     (titles.term_count_histogram, titles.TERM_COUNT_HISTOGRAM_SQL),
     (titles.read_key_value_lines, titles.READ_KEY_VALUE_LINES_SQL),
     (links.link_list_ingest, links.LINK_LIST_INGEST_SQL),
+    (links.link_list_export, links.LINK_LIST_EXPORT_SQL),
     (links.orphan_pages, links.ORPHAN_PAGES_SQL),
     (links.top_popular_links, links.TOP_POPULAR_LINKS_SQL),
     (links.popularity_league, links.POPULARITY_LEAGUE_SQL),
@@ -53,7 +54,6 @@ CHECKED = [
     (vectors.car_vector_ingest, vectors.CAR_VECTOR_INGEST_SQL),
     (vectors.kmeans_assign_given_centres, vectors.KMEANS_ASSIGN_GIVEN_CENTRES_SQL),
     (vectors.kmeans_cost_given_centres, vectors.KMEANS_COST_GIVEN_CENTRES_SQL),
-    (vectors.cluster_members_given_centres, vectors.CLUSTER_MEMBERS_GIVEN_CENTRES_SQL),
     (vectors.exam_vector_ingest, vectors.EXAM_VECTOR_INGEST_SQL),
     (tables.create_tables_from_catalog, tables.CREATE_TABLES_FROM_CATALOG_SQL),
     (tables.list_tables, tables.LIST_TABLES_SQL),
@@ -69,6 +69,7 @@ CHECKED = [
     (streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
     (streams.stream_count_changelog, streams.STREAM_COUNT_CHANGELOG_SQL),
     (streams.stream_top_words, streams.STREAM_TOP_WORDS_SQL),
+    (streams.top_words_per_source, streams.TOP_WORDS_PER_SOURCE_SQL),
     (streams.stream_line_contains_counts, streams.STREAM_LINE_CONTAINS_COUNTS_SQL),
 ]
 
@@ -164,9 +165,9 @@ def test_link_components_and_hops_are_consistent(spark, data_root, scale):
 def test_kmeans_jobs_cover_every_car_once(spark, data_root, scale):
     folder = _folder(data_root, scale)
     cars = duck_rows(folder, vectors.CAR_VECTOR_INGEST_SQL)
-    clusters = vectors.kmeans_cars(spark, folder).collect()
-    assert len(clusters) <= 4
-    assert sorted(n for r in clusters for n in r.members) == sorted(name for _, name, _ in cars)
+    members = vectors.kmeans_members(spark, folder).collect()
+    assert {r.cluster for r in members} <= set(range(4))
+    assert sorted((r.line_id, r.name) for r in members) == sorted((line, name) for line, name, _ in cars)
     centres = vectors.kmeans_centres(spark, folder).collect()
     assert sum(r.size for r in centres) == len(cars)
     for r in centres:

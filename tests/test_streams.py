@@ -126,3 +126,13 @@ def test_jobs_on_an_empty_stream(spark, scratch):
     assert streams.stream_top_words(spark, "", out=f"{scratch}/e", source=src).count() == 0
     counts = streams.stream_line_contains_counts(spark, "", out=f"{scratch}/f", source=src).collect()
     assert {r.needle: r.n for r in counts} == {"a": 0, "b": 0}
+
+
+def test_a_replayed_batch_leaves_the_stored_table_alone(spark, scratch):
+    from tessera.streaming.words import batch_folder_writer
+
+    write = batch_folder_writer(f"{scratch}/sink")
+    counts = spark.createDataFrame([("a", 1), ("b", 2)], "word string, n bigint")
+    write(counts, 0)
+    write(counts, 0)
+    assert spark.read.parquet(f"{scratch}/sink").count() == 2

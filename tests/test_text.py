@@ -119,3 +119,14 @@ def test_count_histogram(spark):
     counts = text.term_counts(_titles(spark, THREE_LINES), _stops(spark))
     hist = {r.n: r.terms for r in text.count_histogram(counts).collect()}
     assert hist == {1: 3, 2: 1, 3: 1}
+
+
+def test_distinct_estimate_is_exact_when_small_and_close_when_large(spark):
+    from tessera.operators.approx import distinct_estimate, frequent_items
+
+    few = spark.range(5000).selectExpr("cast(id % 97 AS string) AS term")
+    many = spark.range(400_000).selectExpr("cast(id AS string) AS term")
+    assert distinct_estimate(few, "term", "n").first()["n"] == 97
+    assert abs(distinct_estimate(many, "term", "n").first()["n"] - 400_000) < 20_000
+    common = many.unionByName(spark.range(40_000).selectExpr("concat('common', id % 4) AS term"))
+    assert {r["term"] for r in frequent_items(common, "term").collect()} == {f"common{i}" for i in range(4)}
