@@ -45,7 +45,9 @@ TRIPLED = re.compile(r"(.)\1\1")
 # Stems that a model keeps, and how many labelled texts it learns from at most.
 MAX_STEMS, MAX_EXAMPLES = 20_000, 20_000
 # Words that a task remembers before it starts anew.
-REMEMBERED = 100_000
+REMEMBERED = 50_000
+# Stems that a task counts before it hands its counts on.
+COUNTED = 100_000
 
 
 def _symbol_table() -> np.ndarray:
@@ -177,14 +179,20 @@ def stem_weights(examples: DataFrame, model: CharacterModel, max_stems: int = MA
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer, counts = Restorer(model), (Counter(), Counter())
+
+        def counted() -> pa.RecordBatch:
+            seen = list(counts[0].keys() | counts[1].keys())
+            parts = [pa.array([c[s] for s in seen], pa.int64()) for c in counts]
+            for count in counts:
+                count.clear()
+            return pa.RecordBatch.from_arrays([pa.array(seen, pa.string()), *parts], names=["stem", "clean", "toxic"])
+
         for batch in in_slices(batches):
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 counts[toxic].update({s for w in restorer.words(text) for s in stems(w)})
-        seen = list(counts[1]) + [s for s in counts[0] if s not in counts[1]]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen, pa.string())] + [pa.array([c[s] for s in seen], pa.int64()) for c in counts],
-            names=["stem", "clean", "toxic"],
-        )
+            if len(counts[0]) + len(counts[1]) > COUNTED:
+                yield counted()
+        yield counted()
 
     n_clean, n_toxic = examples.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
     if not n_clean or not n_toxic:
