@@ -25,6 +25,8 @@ from tessera.operators.graph import connected_components
 BLOCKS = 6
 # A block key with more fingerprints than this is narrowed by further blocks.
 CROWDED = 1000
+# Crowded keys are told from one fingerprint in so many; narrowing a key or not finds the same pairs.
+COUNTED_OF = 16
 
 
 def fingerprints(
@@ -86,9 +88,11 @@ def close_pairs(
     A pair is listed once for each block key that its two values share.
     """
     outer = block_masks(list(range(64)), max_distance, blocks)
-    keyed = _masked(values.select("value"), F.array(*[F.lit(_signed(m)) for m in outer]))
-    counted = keyed.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n"))
-    full = settled(counted.where(F.col("n") > crowded).select("mask", "key"))
+    masks = F.array(*[F.lit(_signed(m)) for m in outer])
+    keyed = _masked(values.select("value"), masks)
+    some = values.select("value").where(F.pmod(F.xxhash64("value"), F.lit(COUNTED_OF)) == 0)
+    counted = _masked(some, masks).groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n"))
+    full = settled(counted.where(F.col("n") * COUNTED_OF > crowded).select("mask", "key"))
     if not full.isEmpty():
         full = bounded_broadcast(full)
         narrower = lambda mask: block_masks([b for b in range(64) if not mask >> b & 1], max_distance, blocks)
