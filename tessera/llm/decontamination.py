@@ -5,7 +5,8 @@ random bits that depend on the step and the word.  Two texts within a small
 edit distance soon fall into step again, so their walks differ in few places:
 edit distance becomes Hamming distance.  Sampling places of the walk gives keys
 on which an item meets the item-sized windows of documents, over and over until
-few matches can escape, and the edit distance itself decides each meeting.
+few matches can escape.  The edit distance itself decides each meeting; there
+the match may end earlier or later than the window, as words were lost or added.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ ITEMS_PER_PASS = 20_000
 WORDS_AT_ONCE, WINDOWS_AT_ONCE = 1_000_000, 100_000
 
 
-def edit_distance(a: tuple, b: tuple, limit: int) -> int:
-    """Insertions, deletions and replacements between ``a`` and ``b``, or ``limit + 1`` when they exceed ``limit``."""
-    if a == b:
+def edits_to_beginning(a: tuple, b: tuple, limit: int) -> int:
+    """Insertions, deletions and replacements from ``a`` to the nearest beginning of ``b``, or ``limit + 1`` when they exceed ``limit``."""
+    if a == b[: len(a)]:
         return 0
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -41,7 +42,7 @@ def edit_distance(a: tuple, b: tuple, limit: int) -> int:
             before, row[j] = row[j], min(before + (x != b[j - 1]), above + 1, row[j - 1] + 1)
         if min(row[low - 1 : high + 1]) > limit:
             return limit + 1
-    return min(row[-1], limit + 1)
+    return min(row[low - 1 : high + 1])
 
 
 class WalkIndex:
@@ -137,17 +138,17 @@ class LeakFinder:
         return np.array(words + [0] * self.room, dtype=np.int32)
 
     def search(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, float]]:
-        """``(text, item id, start, similarity)`` of the best window of each item in each text that holds one."""
+        """``(text, item id, start, similarity)`` of the best match of each item in each text that holds one."""
         words, begins = np.concatenate(texts), np.cumsum([0] + [len(t) for t in texts])
         best: dict[tuple[int, int], tuple[float, int]] = {}
         judged: dict[tuple[int, tuple], int] = defaultdict(int)
         for index in self.indexes:
             for place, item in sorted(index.meetings(words)):
                 name, body = index.items[item]
-                window = tuple(words[place : place + len(body)].tolist())
                 limit = int((1 - self.similarity) * len(body) + 1e-9)
+                window = tuple(words[place : place + len(body) + limit].tolist())
                 if (name, window) not in judged:
-                    judged[name, window] = edit_distance(body, window, limit)
+                    judged[name, window] = edits_to_beginning(body, window, limit)
                 distance = judged[name, window]
                 if distance <= limit:
                     text = int(np.searchsorted(begins, place, "right")) - 1
@@ -171,9 +172,9 @@ def find_leaks(
 ) -> DataFrame:
     """``(id_col, item_col, start_word, similarity)``: the benchmark items that texts hold.
 
-    A text holds an item when one of its windows of the item's length has an
-    edit similarity, in lower-cased words without punctuation, of at least
-    ``similarity``; the best window of each item is listed.  ``walks`` embeddings
+    A text holds an item when a stretch of it has an edit similarity, in
+    lower-cased words without punctuation, of at least ``similarity`` of the
+    item's length; the best stretch for each item is listed.  ``walks`` embeddings
     with ``samples`` keys of ``places`` words each set the recall.  Items of
     fewer than ``min_words`` words occur by chance and are not searched for.
     Null texts hold nothing; repeated and null ids keep their rows.
