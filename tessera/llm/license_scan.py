@@ -8,9 +8,11 @@ spans of the text that a template covers.
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +23,8 @@ from tessera.llm.corpus import in_slices, read_corpus_table
 # Phrases that name a licence wherever their words stand side by side.
 PHRASES = [("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl")]
 
-# Opening grants and notices of common licences, by label.
-TEMPLATES = [
+# Opening grants of common licences, by label, for copies that stop early.
+OPENINGS = [
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -40,17 +42,65 @@ TEMPLATES = [
         "Public License as published by the Free Software Foundation, either version 3 of the License, or any later "
         "version",
     ),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3."),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
 ]
 
+# Usual notices that stand in for a licence text.
+NOTICES = [
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("mpl", "Licensed under the Mozilla Public License"),
+    ("epl", "made available under the terms of the Eclipse Public License v1.0"),
+    ("epl", "made available under the terms of the Eclipse Public License 2.0"),
+    ("epl", "Licensed under the Eclipse Public License"),
+    ("bsd", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
+    ("bsd", "Licensed under the BSD license"),
+    ("isc", "Licensed under the ISC license"),
+]
+IDENTIFIERS = {
+    "mit": ["MIT"],
+    "apache": ["Apache-2.0"],
+    "gpl": ["GPL-2.0", "GPL-3.0"],
+    "lgpl": ["LGPL-2.1", "LGPL-3.0"],
+    "agpl": ["AGPL-3.0"],
+    "bsd": ["BSD-2-Clause", "BSD-3-Clause"],
+    "isc": ["ISC"],
+    "mpl": ["MPL-2.0"],
+    "epl": ["EPL-1.0", "EPL-2.0"],
+    "unlicense": ["Unlicense"],
+    "zlib": ["Zlib"],
+    "cc0": ["CC0-1.0"],
+}
+CREATIVE_COMMONS = {
+    "by": "Attribution",
+    "by-nc": "Attribution-NonCommercial",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+# Whole texts, in files beside this module.  Paragraphs that several hold count for the first.
+TEXTS = [
+    ("mit", "mit"),
+    ("isc", "isc"),
+    ("bsd", "bsd"),
+    ("apache", "apache"),
+    ("gpl", "gpl-3"),
+    ("gpl", "gpl-2"),
+    ("lgpl", "lgpl-3"),
+    ("lgpl", "lgpl-2"),
+    ("mpl", "mpl"),
+    ("unlicense", "unlicense"),
+    ("zlib", "zlib"),
+    ("cc0", "cc0"),
+    ("cc-by-sa", "cc-by-sa"),
+]
+# Shorter paragraphs are headings and the like, which other texts hold too.
+PARAGRAPH_WORDS = 10
+
 # Words are ASCII digits and letters and everything beyond ASCII.
 WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -65,6 +115,23 @@ def words_of(text: bytes | None) -> list[bytes]:
     return WORDS.findall((text or b"").lower())
 
 
+def common_templates() -> list[tuple[str, str]]:
+    """``(label, text)`` of openings, notices and every paragraph of the whole texts."""
+    notices = [(label, f"SPDX-License-Identifier: {name}") for label, names in IDENTIFIERS.items() for name in names]
+    for version in ("4.0", "3.0", "2.5", "2.0", "1.0"):
+        for code, name in CREATIVE_COMMONS.items():
+            kind = "International" if version == "4.0" else "Unported"
+            notices.append((f"cc-{code}", f"licensed under CC {code} {version}"))
+            notices.append((f"cc-{code}", f"licensed under a Creative Commons {name} {version} {kind} License"))
+    paragraphs = []
+    for label, name in TEXTS:
+        text = pkgutil.get_data(__package__, f"licences/{name}.txt").decode()
+        # The numbered conditions of a list are paragraphs too.
+        parts = re.split(r"\n\s*\n|\n(?=\s*\d+\. )", text)
+        paragraphs += [(label, part) for part in parts if len(words_of(part.encode())) >= PARAGRAPH_WORDS]
+    return [*OPENINGS, *NOTICES, *notices, *paragraphs]
+
+
 class SuffixAutomaton:
     """All runs of words of several texts; a state is a set of runs that end at the same places."""
 
@@ -195,12 +262,18 @@ class LicenceScanner:
         return sorted(spans, key=lambda s: (s["start"], s["end"], s["label"]))
 
 
+@lru_cache(maxsize=2)
+def _scanner(phrases: tuple, templates: tuple, min_run: int, min_cover: float) -> LicenceScanner:
+    """One scanner for all tasks of a worker."""
+    return LicenceScanner(list(phrases), list(templates), min_run, min_cover)
+
+
 def scan_licences(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     phrases: list[tuple[str, str]] = PHRASES,
-    templates: list[tuple[str, str]] = TEMPLATES,
+    templates: list[tuple[str, str]] | None = None,
     min_run: int = 4,
     min_cover: float = 0.6,
 ) -> DataFrame:
@@ -208,12 +281,14 @@ def scan_licences(
 
     ``phrases`` lists each place of a phrase; ``spans`` each stretch of the text
     in which runs of at least ``min_run`` words cover ``min_cover`` of a
-    template.  Positions count words from 0.  A null text is an empty one;
+    template; without ``templates`` these are the common licences.  Positions count words from 0.  A null text is an empty one;
     repeated and null ids keep their rows.
     """
 
+    named, bodies = tuple(phrases), tuple(common_templates() if templates is None else templates)
+
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = LicenceScanner(phrases, templates, min_run, min_cover)
+        scanner = _scanner(named, bodies, min_run, min_cover)
         for batch in in_slices(batches):
             counts, places, spans = [], [], []
             for text in batch.column(1).to_pylist():
