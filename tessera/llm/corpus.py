@@ -16,6 +16,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
@@ -49,3 +50,8 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 def ascii_lower(text: Column) -> Column:
     """``text`` with only A to Z lower-cased."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def turn_digest(role: Column, text: Column) -> Column:
+    """16 bytes that stand for a conversation's turn: equal for equal roles and texts only."""
+    return F.unhex(F.md5(F.concat(F.length(role).cast("string"), F.lit(":"), role, text).cast("binary")))
