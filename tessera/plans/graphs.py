@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph
+from tessera.operators import graph, triangles
 from tessera.session import run_folder
 from tessera.sources.graphs import (
     ParsedLines,
@@ -81,6 +81,14 @@ def component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return cc.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
 
 
+def triangle_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Distinct neighbours and triangles of every vertex of the adjacency graph; malformed lines go to quarantine."""
+    out = out or run_folder(spark, "triangle_counts")
+    parsed = stage_lines(_adjacency(spark, folder), f"{out}/lines")
+    counts = triangles.triangle_counts(vertices_of(parsed.kept), edges_of(parsed.kept))
+    return counts.withColumnRenamed("id", "vertex_id")
+
+
 def _hops(spark: SparkSession, folder: str, source: int) -> tuple[ParsedLines, DataFrame]:
     parsed = _adjacency(spark, folder)
     return parsed, graph.shortest_paths(vertices_of(parsed.kept), edges_of(parsed.kept), source)
@@ -206,6 +214,17 @@ _COMPONENTS = ADJACENCY_SQL + r""", und AS (
 CONNECTED_COMPONENTS_SQL = _COMPONENTS + "SELECT id AS vertex_id, label AS component FROM cc"
 COMPONENT_SIZES_SQL = _COMPONENTS + "SELECT label AS component, count(*) AS vertices FROM cc GROUP BY label"
 
+TRIANGLE_COUNTS_SQL = ADJACENCY_SQL + r""", und AS (
+  SELECT DISTINCT a, b FROM (SELECT src AS a, dst AS b FROM edges UNION ALL SELECT dst, src FROM edges) WHERE a <> b
+), degrees AS (SELECT a, count(*) AS n FROM und GROUP BY a),
+found AS (
+  SELECT x.a AS u, x.b AS v, y.b AS w FROM und x JOIN und y ON x.b = y.a JOIN und z ON z.a = y.b AND z.b = x.a
+  WHERE x.a < x.b AND x.b < y.b
+), corners AS (SELECT id, count(*) AS n FROM (SELECT unnest([u, v, w]) AS id FROM found) GROUP BY id)
+SELECT v.id AS vertex_id, coalesce(d.n, 0) AS neighbours, coalesce(c.n, 0) AS triangles
+FROM vertices v LEFT JOIN degrees d ON d.a = v.id LEFT JOIN corners c ON c.id = v.id
+"""
+
 _HOPS = ADJACENCY_SQL + r""", hops AS (
   WITH RECURSIVE dist(id, d) USING KEY (id) AS (
     SELECT id, 0::BIGINT FROM vertices WHERE id = 3

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import approx, graph, links
+from tessera.operators.pagerank import pagerank
 from tessera.session import run_folder
 from tessera.sources.graphs import ParsedLines, edges_of, parse_link_lines, stage_lines, vertices_of
 from tessera.sources.tables import read_table
@@ -134,6 +135,18 @@ def approx_in_degree_quantiles(spark: SparkSession, folder: str, qs=IN_DEGREE_QU
     return approx.quantiles(links.in_degree(_parsed(spark, folder).kept), "n", qs, "in_degree")
 
 
+def link_pagerank(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """PageRank of every page, written as ``page<TAB>rank`` lines; malformed lines go to quarantine.
+
+    Fails rather than return ranks that have not settled.
+    """
+    out = out or run_folder(spark, "link_pagerank")
+    kept = stage_lines(_parsed(spark, folder), f"{out}/lines").kept
+    write_key_values(pagerank(vertices_of(kept), edges_of(kept)), f"{out}/ranks", "id", "rank")
+    ranks = read_key_values(spark, f"{out}/ranks")
+    return ranks.select(F.col("key").cast("bigint").alias("page_id"), F.col("value").cast("double").alias("rank"))
+
+
 def link_graph_components(spark: SparkSession, folder: str) -> DataFrame:
     """Weakly connected components of the link graph, labelled by the smallest page id."""
     kept = _parsed(spark, folder).kept

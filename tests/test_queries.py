@@ -48,6 +48,7 @@ CHECKED = [
     (graphs.component_sizes, graphs.COMPONENT_SIZES_SQL),
     (graphs.shortest_hops, graphs.SHORTEST_HOPS_SQL),
     (graphs.hop_histogram, graphs.HOP_HISTOGRAM_SQL),
+    (graphs.triangle_counts, graphs.TRIANGLE_COUNTS_SQL),
     (graphs.weighted_adjacency_ingest, graphs.WEIGHTED_ADJACENCY_INGEST_SQL),
     (graphs.weighted_shortest_paths, graphs.WEIGHTED_SHORTEST_PATHS_SQL),
     (graphs.weighted_paths_json, graphs.WEIGHTED_PATHS_JSON_SQL),
