@@ -8,13 +8,13 @@ checkpoint: only new files are read and state carries over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.session import run_folder
 from tessera.sources.tables import SCHEMAS, read_table, table_path
 from tessera.streaming import words as sw
-from tessera.streaming.sources import read_stream, use_rocksdb_state
+from tessera.streaming.sources import read_stream
 
 SENTENCES = SCHEMAS["sentences"]
 NEEDLES = ("a", "b")
@@ -24,6 +24,12 @@ def _source_path(folder: str, source: str | None) -> str:
     return source or table_path(folder, "sentences")
 
 
+def _by_needle() -> Column:
+    """A row per needle in place of a column each: ``found`` with ``needle`` and ``n``."""
+    named = [F.struct(F.lit(nd).alias("needle"), F.col(f"n{i}").alias("n")) for i, nd in enumerate(NEEDLES)]
+    return F.explode(F.array(*named)).alias("found")
+
+
 def sentence_stream_landing(
     spark: SparkSession, folder: str, out: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -34,6 +40,19 @@ def sentence_stream_landing(
     return sw.read_file_sink(spark, f"{out}/landed", SENTENCES)
 
 
+def deduplicated_sentence_landing(
+    spark: SparkSession, folder: str, out: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Land every event once, however often and however late the feeds deliver it again.
+
+    The ids seen stay in the stream's state for good, 8 bytes and a key each.
+    """
+    out = out or run_folder(spark, "deduplicated_landing")
+    stream = read_stream(spark, _source_path(folder, source), SENTENCES, max_files_per_trigger=max_files_per_trigger)
+    sw.start_append(stream.dropDuplicates(["event_id"]), f"{out}/landed", f"{out}/checkpoint").awaitTermination()
+    return sw.read_file_sink(spark, f"{out}/landed", SENTENCES)
+
+
 def stream_words(
     spark: SparkSession, folder: str, out: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -49,10 +68,9 @@ def stream_word_count(
 ) -> DataFrame:
     """Running count per word, kept in checkpointed state; the sink holds current counts."""
     out = out or run_folder(spark, "stream_word_count")
-    use_rocksdb_state(spark)
     stream = read_stream(spark, _source_path(folder, source), SENTENCES, max_files_per_trigger=max_files_per_trigger)
     counts = sw.word_counts(sw.words(stream, keep=()))
-    sw.start_to_folders(counts, f"{out}/counts", f"{out}/checkpoint", "update").awaitTermination()
+    sw.start_to_folders(counts, f"{out}/counts", f"{out}/checkpoint", "update", keyed=("word", "n")).awaitTermination()
     return sw.latest_by_key(spark, f"{out}/counts", "word", "n")
 
 
@@ -61,7 +79,6 @@ def stream_count_changelog(
 ) -> DataFrame:
     """``(word, n)`` for every word occurrence, n being its count so far."""
     out = out or run_folder(spark, "stream_changelog")
-    use_rocksdb_state(spark)
     stream = read_stream(spark, _source_path(folder, source), SENTENCES, max_files_per_trigger=max_files_per_trigger)
     log = sw.count_changelog(sw.words(stream, keep=()))
     sw.start_append(log, f"{out}/changelog", f"{out}/checkpoint").awaitTermination()
@@ -73,7 +90,6 @@ def stream_top_words(
 ) -> DataFrame:
     """The ten words with the highest running counts; the sink keeps each batch's top ten."""
     out = out or run_folder(spark, "stream_top_words")
-    use_rocksdb_state(spark)
     stream = read_stream(spark, _source_path(folder, source), SENTENCES, max_files_per_trigger=max_files_per_trigger)
     top = sw.top_words(sw.words(stream, keep=()), 10)
     sw.start_to_folders(top, f"{out}/top", f"{out}/checkpoint", "complete").awaitTermination()
@@ -104,9 +120,28 @@ def stream_line_contains_counts(
     snap = sw.latest_batch(spark, f"{out}/counts", ", ".join(f"n{i} bigint" for i in range(len(NEEDLES))))
     if snap.isEmpty():
         return spark.createDataFrame([(nd, 0) for nd in NEEDLES], "needle string, n bigint")
-    return snap.select(
-        F.inline(F.array(*[F.struct(F.lit(nd).alias("needle"), F.col(f"n{i}").alias("n")) for i, nd in enumerate(NEEDLES)]))
-    )
+    return snap.select(_by_needle()).select("found.*")
+
+
+def stream_line_contains_counts_by_hour(
+    spark: SparkSession, folder: str, out: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Sentences containing 'a' and containing 'b' per hour of emission, and for all time under a null hour.
+
+    ``closed`` marks hours that ended six hours or more before the latest
+    emission.  It is only a mark: later rows of such an hour still count there.
+    """
+    out = out or run_folder(spark, "stream_contains_by_hour")
+    stream = read_stream(spark, _source_path(folder, source), SENTENCES, max_files_per_trigger=max_files_per_trigger)
+    sw.start_to_folders(
+        sw.contains_counts_by_hour(stream, NEEDLES), f"{out}/counts", f"{out}/checkpoint", "complete"
+    ).awaitTermination()
+    counts = sw.latest_batch(spark, f"{out}/counts", "hour timestamp_ntz, n0 bigint, n1 bigint, latest timestamp_ntz")
+    if counts.isEmpty():
+        counts = spark.createDataFrame([(None, 0, 0, None)], counts.schema)
+    watermark = counts.agg(F.max("latest") - F.expr("INTERVAL 6 HOURS")).scalar()
+    closed = F.when(F.col("hour").isNotNull(), F.col("hour") + F.expr("INTERVAL 1 HOUR") <= watermark)
+    return counts.select("hour", _by_needle(), closed.alias("closed")).select("hour", "found.needle", "found.n", "closed")
 
 
 # ---------------------------------------------------------------------------
@@ -153,3 +188,17 @@ SELECT 'a' AS needle, count(*) FILTER (WHERE contains(text, 'a')) AS n FROM sent
 UNION ALL
 SELECT 'b', count(*) FILTER (WHERE contains(text, 'b')) FROM sentences
 """
+
+DEDUPLICATED_SENTENCE_LANDING_SQL = """
+SELECT event_id, emitted_at, source, text FROM sentences QUALIFY row_number() OVER (PARTITION BY event_id) = 1
+"""
+STREAM_LINE_CONTAINS_COUNTS_BY_HOUR_SQL = """
+WITH mark AS (SELECT max(emitted_at) - INTERVAL 6 HOURS AS w FROM sentences),
+hours AS (
+  SELECT date_trunc('hour', emitted_at) AS hour, count(*) FILTER (WHERE contains(text, 'a')) AS a,
+         count(*) FILTER (WHERE contains(text, 'b')) AS b
+  FROM sentences GROUP BY ALL
+), every AS (SELECT * FROM hours UNION ALL SELECT NULL, coalesce(sum(a), 0), coalesce(sum(b), 0) FROM hours)
+SELECT CAST(hour AS TIMESTAMP) AS hour, needle, CAST(n AS BIGINT) AS n, hour + INTERVAL 1 HOUR <= w AS closed
+FROM (SELECT hour, 'a' AS needle, a AS n FROM every UNION ALL SELECT hour, 'b', b FROM every), mark
+"""

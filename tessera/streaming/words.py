@@ -2,24 +2,29 @@
 
 Every job is a Structured Streaming query with its own checkpoint, so a
 stopped job resumes where it left off.  Sinks that hold "current" results are
-written by ``foreachBatch`` into one folder per batch id; a batch that is
-replayed after a failure changes nothing.
+written by ``foreachBatch`` through ``streaming.sinks``, which adds each batch
+exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from tessera.functions.text import stream_words as split_stream_words
+from tessera.streaming.sinks import batch_folder_writer, latest_batch, latest_by_key, stored
+from tessera.streaming.sources import read_stream, rocksdb_state
+
+__all__ = ["batch_folder_writer", "latest_batch", "latest_by_key"]
 
 # The changelog emits occurrence numbers in ranges of at most this many per row.
 CHANGELOG_CHUNK = 1_000_000
-# Word buckets of the changelog state; each holds the running counts of its words.
-STATE_BUCKETS = 1024
+# Groups that the words of a batch are dealt to; each looks its words up one by one.
+STATE_BUCKETS = 64
 
 
 def words(stream: DataFrame, text: str = "text", keep: tuple[str, ...] = ("event_id",)) -> DataFrame:
@@ -41,7 +46,26 @@ def top_words(word_stream: DataFrame, k: int = 10) -> DataFrame:
 
 def contains_counts(stream: DataFrame, needles: tuple[str, ...] = ("a", "b"), text: str = "text") -> DataFrame:
     """Running number of rows whose text contains each needle (one row, one column per needle)."""
-    return stream.agg(*[F.count_if(F.col(text).contains(nd)).alias(f"n{i}") for i, nd in enumerate(needles)])
+    return contains_by(stream.groupBy(), needles, text)
+
+
+def contains_by(groups: GroupedData, needles: tuple[str, ...], text: str, *more: Column) -> DataFrame:
+    """One column ``n0``, ``n1``, ... per needle: the rows of each group whose text contains it; then ``more``."""
+    return groups.agg(*[F.count_if(F.col(text).contains(nd)).alias(f"n{i}") for i, nd in enumerate(needles)], *more)
+
+
+def contains_counts_by_hour(
+    stream: DataFrame, needles: tuple[str, ...] = ("a", "b"), text: str = "text", time: str = "emitted_at"
+) -> DataFrame:
+    """Like ``contains_counts`` for every full hour of ``time``, and for all time under a null hour.
+
+    ``latest`` is the greatest time counted.  There is no watermark, so a row
+    counts for its hour however late it comes; the state grows by one entry an hour.
+    """
+    # Cut without a conversion to the session's time zone, where hours can be missing.
+    cut = f"`{time}` - make_dt_interval(0, 0, extract(MINUTE FROM `{time}`), extract(SECOND FROM `{time}`))"
+    hours = F.explode(F.array(F.expr(cut), F.lit(None).cast("timestamp_ntz"))).alias("hour")
+    return contains_by(stream.select(text, time, hours).groupBy("hour"), needles, text, F.max(time).alias("latest"))
 
 
 def _word_combiner():
@@ -64,41 +88,34 @@ def _word_combiner():
     return run
 
 
-def _bucket_counter(chunk: int):
-    """State function per word bucket: running counts of its words, as parallel arrays.
+class WordCounter(StatefulProcessor):
+    """Keeps the running count of every word of a bucket as a state entry of its own.
 
-    For each word of the batch it emits the range of occurrence numbers the
-    batch adds, split into pieces of at most ``chunk`` numbers.
+    For each word of a batch it emits the range of occurrence numbers that the
+    batch adds, in pieces of at most ``chunk`` numbers.
     """
 
-    def run(key, batches, state):
-        import numpy as np
-        import pandas as pd
-
-        if state.exists:
-            words, counts = state.get
-            seen = pd.Series(np.asarray(counts, dtype="int64"), index=pd.Index(list(words), dtype=object))
-        else:
-            seen = pd.Series(dtype="int64", index=pd.Index([], dtype=object))
-        batch = None
-        for pdf in batches:
-            part = pdf.groupby("word", sort=False)["c"].sum()
-            batch = part if batch is None else batch.add(part, fill_value=0)
-        if batch is None or batch.empty:
-            return
-        batch = batch.astype("int64")
-        before = seen.reindex(batch.index, fill_value=0).to_numpy(dtype="int64")
-        after = before + batch.to_numpy(dtype="int64")
-        seen = seen.add(batch, fill_value=0).astype("int64")
-        state.update((list(seen.index), [int(x) for x in seen.to_numpy()]))
-        pieces = (after - before + chunk - 1) // chunk
-        which = np.repeat(np.arange(len(batch)), pieces)
-        first_piece = np.repeat(np.cumsum(pieces) - pieces, pieces)
-        starts = before[which] + (np.arange(int(pieces.sum())) - first_piece) * chunk
-        stops = np.minimum(starts + chunk, after[which])
-        yield pd.DataFrame({"word": batch.index.to_numpy(dtype=object)[which], "start": starts, "stop": stops})
+    def __init__(self, chunk: int):
+        self.chunk = chunk
 
-    return run
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.counts = handle.getMapState("counts", "word string", "n bigint")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        batch: dict[str, int] = {}
+        for part in rows:
+            for word, n in zip(part["word"], part["c"]):
+                batch[word] = batch.get(word, 0) + int(n)
+        ranges = []
+        for word, n in batch.items():
+            before = self.counts.getValue((word,))
+            start = before[0] if before else 0
+            self.counts.updateValue((word,), (start + n,))
+            ranges += [(word, at, min(at + self.chunk, start + n)) for at in range(start, start + n, self.chunk)]
+        yield pd.DataFrame(ranges, columns=["word", "start", "stop"])
+
+    def close(self) -> None:
+        """Nothing is held open."""
 
 
 def count_changelog(word_stream: DataFrame, chunk: int = CHANGELOG_CHUNK, state_buckets: int = STATE_BUCKETS) -> DataFrame:
@@ -106,12 +123,11 @@ def count_changelog(word_stream: DataFrame, chunk: int = CHANGELOG_CHUNK, state_
 
     Each task first counts its words (a stateless map-side combine), so a word
     that dominates a batch arrives as one row per task.  Words are then hashed
-    into ``state_buckets`` groups whose state holds the running count of every
-    word in the bucket: Python runs once per bucket per micro-batch, however
-    many distinct words arrive, and each bucket's state grows with the
-    vocabulary divided by ``state_buckets`` (raise it for larger vocabularies).
-    The state function emits ranges of occurrence numbers, which the JVM
-    expands into rows.
+    into ``state_buckets`` groups, so Python runs once per bucket and batch.
+    Each word has its own state entry: a batch reads and writes the entries of
+    its own words only.  The ranges of occurrence numbers are expanded in the
+    JVM.  Needs the RocksDB state store; ``state_buckets`` can't change between
+    restarts.
     """
     bucket = F.pmod(F.xxhash64("word"), F.lit(state_buckets))
     ranges = (
@@ -119,52 +135,45 @@ def count_changelog(word_stream: DataFrame, chunk: int = CHANGELOG_CHUNK, state_
         .mapInArrow(_word_combiner(), "word string, c long")
         .withColumn("bucket", bucket)
         .groupBy("bucket")
-        .applyInPandasWithState(
-            _bucket_counter(chunk),
-            "word string, start long, stop long",
-            "words array<string>, counts array<bigint>",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+        .transformWithStateInPandas(WordCounter(chunk), "word string, start long, stop long", "Append", "None")
     )
     return ranges.select("word", F.explode(F.sequence(F.col("start") + 1, F.col("stop"))).alias("n"))
 
 
-# --- sinks --------------------------------------------------------------------------------
-
-
-def batch_folder_writer(path: str):
-    """``foreachBatch`` function writing each batch's rows to ``path/batch_id=<id>``, once.
-
-    Files appear when their write commits, so a batch that is replayed finds its
-    rows in place and leaves them alone.
-    """
+# --- starting streams -----------------------------------------------------------------------
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        folder = f"{path}/batch_id={batch_id}"
-        if _stored(df.sparkSession, folder) is None:
-            df.write.mode("append").parquet(folder)
 
-    return write
+def _started(writer, checkpoint: str, available_now: bool, trigger_seconds: int) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return writer.start()
 
 
 def start_to_folders(
-    df: DataFrame, sink: str, checkpoint: str, output_mode: str, available_now: bool = True, trigger_seconds: int = 10
+    df: DataFrame,
+    sink: str,
+    checkpoint: str,
+    output_mode: str,
+    available_now: bool = True,
+    trigger_seconds: int = 10,
+    keyed: tuple[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start ``df`` with a batch-folder sink; bounded (``availableNow``) or continuous."""
-    writer = df.writeStream.outputMode(output_mode).foreachBatch(batch_folder_writer(sink))
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    """Start ``df`` with a batch-folder sink; bounded (``availableNow``) or continuous.
+
+    In complete mode every batch is the whole result.  ``keyed`` names the key
+    and value column of an update stream.
+    """
+    write = batch_folder_writer(sink, output_mode == "complete", keyed)
+    with rocksdb_state(df.sparkSession):
+        return _started(df.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint, available_now, trigger_seconds)
 
 
 def start_append(
     df: DataFrame, sink: str, checkpoint: str, available_now: bool = True, trigger_seconds: int = 10
 ) -> StreamingQuery:
     """Start ``df`` appending to a Parquet file sink (exactly once through its commit log)."""
-    writer = df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    with rocksdb_state(df.sparkSession):
+        return _started(df.writeStream.format("parquet").option("path", sink), checkpoint, available_now, trigger_seconds)
 
 
 def run_word_count_stream(
@@ -185,43 +194,12 @@ def run_word_count_stream(
     same ``checkpoint`` resumes from the last committed batch; current counts
     are read with ``latest_by_key(spark, sink, "word", "n")``.
     """
-    from tessera.streaming.sources import read_stream
-
     stream = read_stream(spark, source, schema, fmt, max_files_per_trigger)
     counts = word_counts(words(stream, keep=()))
-    return start_to_folders(counts, sink, checkpoint, "update", available_now, trigger_seconds)
-
-
-def _stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """The Parquet rows under ``path``, or None when nothing has been written there yet."""
-    try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+    return start_to_folders(counts, sink, checkpoint, "update", available_now, trigger_seconds, keyed=("word", "n"))
 
 
 def read_file_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """Rows of a Parquet file sink; empty when the stream has not committed a batch yet."""
-    rows = _stored(spark, sink, schema)
+    rows = stored(spark, sink, schema=schema)
     return spark.createDataFrame([], schema) if rows is None else rows
-
-
-def _sink_rows(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """All rows of a batch-folder sink; a stream that has run no batch yet has an empty sink."""
-    rows = _stored(spark, sink)
-    return spark.createDataFrame([], f"{schema}, batch_id bigint") if rows is None else rows
-
-
-def latest_by_key(spark: SparkSession, sink: str, key: str, value: str, schema: str | None = None) -> DataFrame:
-    """Current ``(key, value)`` from a batch-folder sink: the value of the latest batch per key."""
-    rows = _sink_rows(spark, sink, schema or f"{key} string, {value} bigint")
-    return rows.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
-
-
-def latest_batch(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """Rows of the latest batch of a batch-folder sink (for complete-mode snapshots)."""
-    rows = _sink_rows(spark, sink, schema)
-    last = rows.agg(F.max("batch_id")).first()[0]
-    return rows.where(F.col("batch_id") == F.lit(last)).drop("batch_id").distinct()

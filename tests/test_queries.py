@@ -66,6 +66,8 @@ CHECKED = [
     (tables.super_table, tables.SUPER_TABLE_SQL),
     (tables.staff_table, tables.STAFF_TABLE_SQL),
     (streams.sentence_stream_landing, streams.SENTENCE_STREAM_LANDING_SQL),
+    (streams.deduplicated_sentence_landing, streams.DEDUPLICATED_SENTENCE_LANDING_SQL),
+    (streams.stream_line_contains_counts_by_hour, streams.STREAM_LINE_CONTAINS_COUNTS_BY_HOUR_SQL),
     (streams.stream_words, streams.STREAM_WORDS_SQL),
     (streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
     (streams.stream_count_changelog, streams.STREAM_COUNT_CHANGELOG_SQL),

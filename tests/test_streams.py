@@ -136,3 +136,100 @@ def test_a_replayed_batch_leaves_the_stored_table_alone(spark, scratch):
     write(counts, 0)
     write(counts, 0)
     assert spark.read.parquet(f"{scratch}/sink").count() == 2
+
+
+def _current(spark, sink):
+    from tessera.streaming.sinks import latest_by_key
+
+    return {r.word: r.n for r in latest_by_key(spark, sink, "word", "n").collect()}
+
+
+def test_a_half_written_batch_is_completed_on_replay(spark, scratch):
+    from tessera.streaming.sinks import batch_folder_writer
+
+    write = batch_folder_writer(f"{scratch}/sink", keyed=("word", "n"))
+    counts = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "word string, n bigint")
+    # A crash left part of the batch behind, without a commit.
+    counts.where("n < 2").write.parquet(f"{scratch}/sink/batch_id=0/attempt=crashed")
+    assert _current(spark, f"{scratch}/sink") == {}
+    write(counts, 0)
+    write(counts, 0)
+    assert _current(spark, f"{scratch}/sink") == {"a": 1, "b": 2, "c": 3}
+
+
+def test_snapshots_replace_old_batches(spark, scratch):
+    from tessera.streaming.sinks import batch_folder_writer, commits_in_use
+
+    write = batch_folder_writer(f"{scratch}/sink", keyed=("word", "n"), snapshot_every=3)
+    for batch in range(8):
+        write(spark.createDataFrame([("same", batch), (f"w{batch}", 1)], "word string, n bigint"), batch)
+    assert _current(spark, f"{scratch}/sink") == {"same": 7} | {f"w{b}": 1 for b in range(8)}
+    assert [c.batch_id for c in commits_in_use(spark, f"{scratch}/sink")] == [6, 7]
+
+
+def test_a_continuous_stream_takes_files_as_they_come(spark, scratch):
+    import time
+
+    from tessera.streaming.words import run_word_count_stream
+
+    src = f"{scratch}/in"
+    _write_batch(spark, src, [(1, "x y")], "part1")
+    query = run_word_count_stream(spark, src, f"{scratch}/sink", f"{scratch}/ck", SCHEMA, available_now=False, trigger_seconds=1)
+    try:
+        for name, expected in (("part2", {"x": 1, "y": 1}), (None, {"x": 2, "y": 1})):
+            deadline = time.time() + 60
+            while _current(spark, f"{scratch}/sink") != expected and time.time() < deadline:
+                time.sleep(0.5)
+            assert _current(spark, f"{scratch}/sink") == expected and query.isActive
+            if name:
+                _write_batch(spark, src, [(2, "x")], name)
+    finally:
+        query.stop()
+
+
+def test_jobs_leave_the_session_settings_alone(spark, scratch):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    _write_batch(spark, f"{scratch}/in", [(1, "x")], "part1")
+    streams.stream_word_count(spark, "", out=f"{scratch}/wc", source=f"{scratch}/in")
+    assert spark.conf.get(setting) == before
+
+
+def test_each_event_lands_once(spark, scratch):
+    src, land = f"{scratch}/in", lambda: streams.deduplicated_sentence_landing(
+        spark, "", out=f"{scratch}/land", source=f"{scratch}/in", max_files_per_trigger=1
+    )
+    _write_batch(spark, src, [(1, "a"), (1, "a"), (2, None)], "part1")
+    _write_batch(spark, src, [(2, None), (3, "a")], "part2")
+    assert sorted(r.event_id for r in land().collect()) == [1, 2, 3]
+    # After a restart, copies of all earlier batches come again.
+    _write_batch(spark, src, [(3, "a"), (1, "a"), (4, "b"), (4, "b")], "part3")
+    assert sorted((r.event_id, r.text or "") for r in land().collect()) == [(1, "a"), (2, ""), (3, "a"), (4, "b")]
+
+
+def test_late_rows_count_in_their_closed_hour(spark, scratch):
+    src = f"{scratch}/in"
+    os.makedirs(src)
+
+    def arrive(name, rows):
+        table = pa.table({
+            "event_id": pa.array(range(len(rows)), pa.int64()),
+            "emitted_at": pa.array([dt.datetime(2026, 6, 1, *at) for at, _ in rows], pa.timestamp("us")),
+            "source": pa.array(["spout-00"] * len(rows)),
+            "text": pa.array([text for _, text in rows], pa.string()),
+        })
+        pq.write_table(table, f"{src}/{name}.parquet")
+
+    def counts():
+        found = streams.stream_line_contains_counts_by_hour(spark, "", out=f"{scratch}/by_hour", source=src, max_files_per_trigger=1)
+        return {(r.hour and r.hour.hour, r.needle): (r.n, r.closed) for r in found.collect()}
+
+    assert counts() == {(None, "a"): (0, None), (None, "b"): (0, None)}
+    arrive("part1", [((1, 59, 59, 999_999), "a b"), ((2, 0), None), ((8, 0), "a")])
+    first = counts()
+    assert first[1, "a"] == (1, True) and first[2, "a"] == (0, False) and first[None, "a"] == (2, None)
+    arrive("part2", [((1, 0), "ab"), ((9, 30), "x")])
+    again = counts()
+    assert again[1, "a"] == (2, True) and again[1, "b"] == (2, True) and again[2, "b"] == (0, True)
+    assert again[9, "a"] == (0, False)
+    assert all(sum(n for (hour, nd), (n, _) in again.items() if hour and nd == needle) == again[None, needle][0] for needle in "ab")
