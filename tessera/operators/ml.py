@@ -152,6 +152,13 @@ def forest_predict(df: DataFrame, model: RandomForestClassificationModel, featur
     return scored.drop("vector", "rawPrediction", "probability")
 
 
+def label_confusion(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """``(label, prediction, n)`` for all four pairs of classes, pairs that never occur included."""
+    classes = scored.sparkSession.createDataFrame([(float(a), float(b)) for a in (0, 1) for b in (0, 1)], "label double, prediction double")
+    counts = scored.groupBy(F.col(label).alias("label"), F.col(prediction).alias("prediction")).agg(F.count(F.lit(1)).alias("n"))
+    return classes.join(counts, ["label", "prediction"], "left").na.fill(0, ["n"])
+
+
 __all__ = [
     "assign_to_centres",
     "clustering_cost",
@@ -159,6 +166,7 @@ __all__ = [
     "forest_predict",
     "kmeans_assign",
     "kmeans_fit",
+    "label_confusion",
     "lloyd",
     "nearest_centre",
     "squared_distance",

@@ -75,6 +75,22 @@ def cased_terms(
     )
 
 
+def removals_by_word(df: DataFrame, words: DataFrame, col: str = "text", word: str = "word") -> DataFrame:
+    """``(word, n, rows)``: the tokens that each entry of ``words`` removes, and in how many rows of ``df``.
+
+    Sorted tokens show where a row has a term for the first time, so both
+    counts come from one grouping.
+    """
+    terms = F.array_sort(F.transform(split_tokens(col), normalize_term))
+    marked = F.transform("_terms", lambda t, i: F.struct(t.alias("_term"), (~t.eqNullSafe(F.get("_terms", i - 1))).alias("_first")))
+    found = df.select(terms.alias("_terms")).select(F.inline(marked))
+    entries = bounded_broadcast(words.select(word).distinct())
+    counts = found.join(entries, F.col("_term") == F.col(word), "left_semi").groupBy("_term").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("_first").alias("rows")
+    )
+    return entries.join(counts, F.col(word) == F.col("_term"), "left").drop("_term").na.fill(0, ["n", "rows"])
+
+
 def count_terms(terms: DataFrame, term: str = "term") -> DataFrame:
     """``(term, n)``: occurrences per term, combined map-side before the shuffle."""
     return terms.groupBy(term).agg(F.count(F.lit(1)).alias("n"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import approx, sampling, text
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
-from tessera.sources.text_files import read_key_values, write_key_values, write_lines
+from tessera.sources.text_files import read_key_values, read_list, write_key_values, write_lines
 
 TOP_TERMS = 10
 SAMPLE_SEED = "Title Sample"
@@ -149,6 +149,14 @@ def approx_top_title_terms(spark: SparkSession, folder: str) -> DataFrame:
     return approx.frequent_items(terms, "term", min_share=0.005, max_error_share=0.001)
 
 
+def stop_list_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the stop list as text lines, load it from there, and count the title tokens that each entry removes."""
+    out = out or run_folder(spark, "stop_list_audit")
+    write_lines(_stops(spark, folder), f"{out}/stop_words", "word")
+    entries = read_list(spark, f"{out}/stop_words").where(F.col("item") != "").withColumnRenamed("item", "word")
+    return text.removals_by_word(_titles(spark, folder), entries).withColumnRenamed("rows", "titles")
+
+
 def read_key_value_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the title term counts as ``term<TAB>n`` lines, then read them back as strings."""
     out = out or run_folder(spark, "read_key_value_lines")
@@ -178,6 +186,13 @@ SELECT line_id, term FROM norm
 WHERE term <> '' AND term NOT IN (SELECT word FROM stop_words)
 """
 
+STOP_LIST_AUDIT_SQL = TITLE_TOKENS_SQL.split("SELECT line_id, term FROM norm")[0].replace(
+    "FROM titles", "FROM (SELECT row_number() OVER () AS line_id, text FROM titles)"
+) + """
+SELECT w.word, count(term) AS n, count(DISTINCT line_id) AS titles
+FROM (SELECT DISTINCT word FROM stop_words WHERE word <> '') w LEFT JOIN norm ON term = w.word GROUP BY w.word
+"""
+
 TITLE_TERM_COUNTS_SQL = f"SELECT term, count(*) AS n FROM ({TITLE_TOKENS_SQL}) GROUP BY term"
 
 TOP_TITLES_SQL = f"""

@@ -24,6 +24,8 @@ SCHEMAS: dict[str, str] = {
         "qualifier string, value string, version bigint"
     ),
     "table_families": "table_name string, family string",
+    "customer": "c_custkey bigint, c_name string, c_mktsegment string",
+    "orders": "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_orderpriority string",
 }
 
 

@@ -99,3 +99,19 @@ def test_exam_csv_rules(spark):
     kept = {r.line_id: (r.features, r.label) for r in parsed.kept.collect()}
     assert kept == {0: ([6, 72, 49, 13, 0, 27.2, 0.218, 24], 0.0), 1: ([1, 2, 3, 4, 5, 6, 7, 8], 1.0)}
     assert sorted(r.line_id for r in parsed.quarantined.collect()) == [2, 3, 4]
+
+
+def test_confusion_lists_all_pairs(spark):
+    from tessera.operators.ml import label_confusion
+
+    scored = spark.createDataFrame([(1.0, 1.0), (1.0, 1.0), (0.0, 1.0)], "label double, prediction double")
+    assert sorted(tuple(r) for r in label_confusion(scored).collect()) == [(0, 0, 0), (0, 1, 1), (1, 0, 0), (1, 1, 2)]
+
+
+def test_the_forest_beats_the_commonest_label(spark, data_root):
+    from tessera.plans.vectors import exam_forest_evaluation
+
+    counts = {(r.label, r.prediction): r.n for r in exam_forest_evaluation(spark, f"{data_root}/sf0.01").collect()}
+    assert len(counts) == 4
+    right = counts[0, 0] + counts[1, 1]
+    assert right > max(counts[0, 0] + counts[0, 1], counts[1, 0] + counts[1, 1])

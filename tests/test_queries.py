@@ -29,6 +29,7 @@ CHECKED = [
     (titles.vocabulary_size, titles.VOCABULARY_SIZE_SQL),
     (titles.term_count_histogram, titles.TERM_COUNT_HISTOGRAM_SQL),
     (titles.read_key_value_lines, titles.READ_KEY_VALUE_LINES_SQL),
+    (titles.stop_list_audit, titles.STOP_LIST_AUDIT_SQL),
     (links.link_list_ingest, links.LINK_LIST_INGEST_SQL),
     (links.link_list_export, links.LINK_LIST_EXPORT_SQL),
     (links.orphan_pages, links.ORPHAN_PAGES_SQL),
@@ -65,6 +66,9 @@ CHECKED = [
     (tables.drop_table, tables.DROP_TABLE_SQL),
     (tables.super_table, tables.SUPER_TABLE_SQL),
     (tables.staff_table, tables.STAFF_TABLE_SQL),
+    (tables.customer_table, tables.CUSTOMER_TABLE_SQL),
+    (tables.compact_tables, tables.COMPACT_TABLES_SQL),
+    (tables.cell_history, tables.CELL_HISTORY_SQL),
     (streams.sentence_stream_landing, streams.SENTENCE_STREAM_LANDING_SQL),
     (streams.deduplicated_sentence_landing, streams.DEDUPLICATED_SENTENCE_LANDING_SQL),
     (streams.stream_line_contains_counts_by_hour, streams.STREAM_LINE_CONTAINS_COUNTS_BY_HOUR_SQL),
