@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from tessera.llm.corpus import in_slices, read_corpus_table
 
 MARKER = "▁"
 # Chunks a task remembers before its table starts anew.
-TABLE_SIZE = 100_000
+TABLE_SIZE = 200_000
 
 
 class _ChunkTable(dict):
@@ -67,6 +68,33 @@ def _id_lists(parts: list[bytes | None]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), values)
 
 
+CHUNKS = re.compile(f"{MARKER}+[^{MARKER}]*")
+
+
+class _Chunks:
+    """The ids of a chunk as bytes and the text that they decode to, worked out once a chunk."""
+
+    def __init__(self, model: bytes):
+        self.processor = _load(model)
+        self.lone = [self.processor.piece_to_id(MARKER)]
+        self.end = array("i", [self.processor.eos_id()]).tobytes()
+        self.table: dict[str, tuple[bytes, str]] = {}
+
+    def of(self, texts: list[str | None]) -> list[list[tuple[bytes, str]]]:
+        """The chunks of each text in order; those not met before are segmented together."""
+        found = [CHUNKS.findall(MARKER + text.replace(" ", MARKER)) if text else [] for text in texts]
+        if len(self.table) > TABLE_SIZE:
+            self.table.clear()
+        table = self.table
+        new = list({chunk for chunks in found for chunk in chunks if chunk not in table})
+        # The library puts a marker before what it encodes, so a chunk goes in without its first one,
+        # and decoding drops it again.
+        ids = [i or self.lone for i in self.processor.encode([chunk[1:] for chunk in new], num_threads=1)]
+        for chunk, made, text in zip(new, ids, self.processor.decode(ids, num_threads=1)):
+            table[chunk] = array("i", made).tobytes(), " " + text
+        return [[table[chunk] for chunk in chunks] for chunks in found]
+
+
 def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, ids)``: the ids of every whole text, closed by the end id.
 
@@ -74,23 +102,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     null text is an empty one: it has the end id alone.  Every input row gives
     one row, repeated and null ids included; other columns are left behind.
     """
-
-    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _load(model)
-        as_bytes = lambda ids: np.array(ids, dtype="int32").tobytes()
-        lone, end = as_bytes([processor.piece_to_id(MARKER)]), as_bytes([processor.eos_id()])
-        # The library puts a marker before what it encodes, so a chunk goes in without its first one.
-        table = _ChunkTable(lambda chunk: as_bytes(processor.encode(chunk[1:])) if len(chunk) > 1 else lone)
-        chunks = re.compile(f"{MARKER}+[^{MARKER}]*").findall
-        for batch in in_slices(batches):
-            parts = [
-                b"".join([table[c] for c in chunks(MARKER + text.replace(" ", MARKER))]) + end if text else end
-                for text in batch.column(1).to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column(0), _id_lists(parts)], names=[id_col, "ids"])
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(tasks, f"`{id_col}` {kind}, ids array<int>")
+    return round_trip(docs, model, id_col, text_col).drop("text")
 
 
 def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -136,9 +148,19 @@ def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id", ids_col: st
 
 
 def round_trip(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, ids, text)``: every text's ids and what these decode to, in one pass over the texts."""
-    encoded = encode(docs, model, id_col, text_col).select(F.struct(id_col, "ids").alias("row"), "ids")
-    return decode(encoded, model, "row").select(f"row.{id_col}", "row.ids", "text")
+    """``(id_col, ids, text)``: every text's ids, as from ``encode``, and what these decode to, in one pass."""
+
+    def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = _Chunks(model)
+        for batch in in_slices(batches):
+            ids, texts = [], []
+            for found in chunks.of(batch.column(1).to_pylist()):
+                ids.append(b"".join([i for i, _ in found]) + chunks.end)
+                texts.append("".join([t for _, t in found])[1:])
+            yield pa.RecordBatch.from_arrays([batch.column(0), _id_lists(ids), pa.array(texts, pa.string())], names=[id_col, "ids", "text"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, F.col(text_col).cast("string")).mapInArrow(tasks, f"`{id_col}` {kind}, ids array<int>, text string")
 
 
 def encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:

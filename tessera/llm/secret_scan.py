@@ -67,14 +67,15 @@ def find_secrets(
     repository_col: str = "lang",
     max_owners: int = 1,
     max_repositories: int = 1,
+    max_documents: int = 3,
 ) -> DataFrame:
     """``(id_col, spans)``: the candidate and live credentials of every row's whole text.
 
     ``spans`` is an array of ``(start, kind, end, value)`` in code points, end
     exclusive, ordered by start.  ``kind`` numbers ``PATTERNS``; one beyond
     them marks the value of a credential that at most ``max_owners`` owners
-    keep in at most ``max_repositories`` repositories.  A repository is a
-    ``repository_col`` of one owner; null counts as a name.  A null text has no
+    keep in at most ``max_repositories`` repositories and ``max_documents``
+    rows.  A repository is a ``repository_col`` of one owner; null counts as a name.  A null text has no
     spans, and repeated and null ids keep their rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -87,21 +88,25 @@ def find_secrets(
     )
     found = settled(
         rows.where(F.col("text").rlike(ANY_CANDIDATE))
-        .select("place", "digest", F.explode(_matches(F.col("text"))).alias("m"))
-        .select("place", "digest", "m.*", F.sha2("m.value", 256).alias("secret"))
+        .select("place", "digest", F.monotonically_increasing_id().alias("row"), F.explode(_matches(F.col("text"))).alias("m"))
+        .select("place", "digest", "row", "m.*", F.sha2("m.value", 256).alias("secret"))
     )
     long_enough = F.length("value") >= F.element_at(F.array(*[F.lit(p[3]) for p in PATTERNS]), F.col("kind") + 1)
     held = (
         found.where(long_enough & looks_random(F.col("value")))
         .groupBy("secret")
-        .agg(F.count_distinct("place.owner").alias("owners"), F.count_distinct("place").alias("repositories"))
-        .where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories))
+        .agg(
+            F.count_distinct("place.owner").alias("owners"),
+            F.count_distinct("place").alias("repositories"),
+            F.count_distinct("row").alias("documents"),
+        )
+        .where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories) & (F.col("documents") <= max_documents))
         .select("secret", F.lit(True).alias("live"))
     )
     # Equal texts have equal matches, so places are worked out once for each text.
     so_far = Window.partitionBy("digest", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
-        found.drop("place")
+        found.drop("place", "row")
         .dropDuplicates(["digest", "kind", "number"])
         .withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far))
         .where(long_enough)
