@@ -13,18 +13,24 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.corpus import read_corpus_table
+from tessera.llm.corpus import read_corpus_table, settled
 
-WORDS = re.compile(r"[^\W_]+")
-# Items searched for in one pass over the documents; more take further passes.
-ITEMS_PER_PASS = 20_000
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters: no spaces part their words, so each character counts as one.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+# Accents and vowel signs that are characters of their own (Latin, Hebrew, Arabic, the scripts of India).
+MARKS = "\u0300-\u036f\u0591-\u05c7\u0610-\u061a\u064b-\u065f\u0900-\u0963\u0966-\u0dff"
+WORDS = re.compile(f"[{UNSPACED}]|[^\\W_{UNSPACED}]+(?:[{MARKS}]+[^\\W_{UNSPACED}]*)*")
+# Items, and their words, searched for in one pass over the documents; more take further passes.
+ITEMS_PER_PASS, WORDS_PER_PASS = 20_000, 2_000_000
 # Words of documents, and windows, that a task handles at a time.
 WORDS_AT_ONCE, WINDOWS_AT_ONCE = 1_000_000, 100_000
 
@@ -60,6 +66,11 @@ class WalkIndex:
         self.samples = [
             [np.sort(random.choice(steps, places, replace=False)) for _ in range(samples)] for _ in range(walks)
         ]
+        if not self.errors:
+            # Too short for an edit: one walk reads every word, so equal texts always meet.
+            places = self.shortest
+            self.moves = np.ones((1, places, words + 1), dtype=np.int8)
+            self.samples = [[np.arange(places)]]
         self.mix = random.integers(1, 1 << 62, places, dtype=np.int64) | 1
         self.own = np.zeros(words + 1, dtype=bool)
         rows = np.zeros((len(items), self.longest + steps), dtype=np.int32)
@@ -112,6 +123,23 @@ class WalkIndex:
         return found
 
 
+def _blocks(rows: Iterable[tuple]) -> Iterator[list[tuple[int, list[str]]]]:
+    """Items as lists of words, in blocks of bounded size; texts without a word are left out."""
+    block: list[tuple[int, list[str]]] = []
+    size = 0
+    for item, text in rows:
+        words = WORDS.findall(text.lower())
+        if not words:
+            continue
+        block.append((item, words))
+        size += len(words)
+        if len(block) == ITEMS_PER_PASS or size >= WORDS_PER_PASS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
 class LeakFinder:
     """Searches texts for a block of items, grouped by length."""
 
@@ -137,13 +165,17 @@ class LeakFinder:
         words = [number(w, 0) for w in WORDS.findall((text or "").lower())]
         return np.array(words + [0] * self.room, dtype=np.int32)
 
-    def search(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, float]]:
-        """``(text, item id, start, similarity)`` of the best match of each item in each text that holds one."""
+    def search(self, texts: list[np.ndarray]) -> list[tuple[int, int, int, int, float]]:
+        """``(text, item id, words of the item, start, similarity)`` of the best match of each item in each text that holds one."""
         words, begins = np.concatenate(texts), np.cumsum([0] + [len(t) for t in texts])
-        best: dict[tuple[int, int], tuple[float, int]] = {}
+        best: dict[tuple[int, int], tuple[float, int, int]] = {}
         judged: dict[tuple[int, tuple], int] = defaultdict(int)
         for index in self.indexes:
             for place, item in sorted(index.meetings(words)):
+                text = int(np.searchsorted(begins, place, "right")) - 1
+                if place >= begins[text + 1] - self.room:
+                    # In the room after a text: what follows belongs to the next one.
+                    continue
                 name, body = index.items[item]
                 limit = int((1 - self.similarity) * len(body) + 1e-9)
                 window = tuple(words[place : place + len(body) + limit].tolist())
@@ -151,10 +183,15 @@ class LeakFinder:
                     judged[name, window] = edits_to_beginning(body, window, limit)
                 distance = judged[name, window]
                 if distance <= limit:
-                    text = int(np.searchsorted(begins, place, "right")) - 1
-                    score = (1 - distance / len(body), -place)
+                    score = (1 - distance / len(body), -place, len(body))
                     best[text, name] = max(best.get((text, name), score), score)
-        return [(text, name, -place - int(begins[text]), score) for (text, name), (score, place) in best.items()]
+        return [(text, name, size, -place - int(begins[text]), score) for (text, name), (score, place, size) in best.items()]
+
+
+@lru_cache(maxsize=1)
+def _finder(items: Broadcast, *settings) -> LeakFinder:
+    """The finder of a block of items, built once by each Python worker."""
+    return LeakFinder(items.value, *settings)
 
 
 def find_leaks(
@@ -165,27 +202,30 @@ def find_leaks(
     item_col: str = "item_id",
     item_text_col: str = "text",
     similarity: float = 0.8,
-    min_words: int = 5,
-    walks: int = 3,
-    samples: int = 10,
+    walks: int = 10,
+    samples: int = 8,
     places: int = 3,
 ) -> DataFrame:
-    """``(id_col, item_col, start_word, similarity)``: the benchmark items that texts hold.
+    """``(id_col, item_col, item_words, start_word, similarity)``: the benchmark items that texts hold.
 
     A text holds an item when a stretch of it has an edit similarity, in
     lower-cased words without punctuation, of at least ``similarity`` of the
     item's length; the best stretch for each item is listed.  ``walks`` embeddings
-    with ``samples`` keys of ``places`` words each set the recall.  Items of
-    fewer than ``min_words`` words occur by chance and are not searched for.
-    Null texts hold nothing; repeated and null ids keep their rows.
+    with ``samples`` keys of ``places`` words each set the recall.  Items too short
+    for an edit must stand in the text as they are.  Items of a word or two occur by
+    chance, which ``item_words`` lets the caller judge.  Null texts hold nothing;
+    repeated and null ids keep their rows.
+
+    Items are searched for in blocks of bounded size, one pass over ``docs`` each,
+    whose results are written before the next block is read.
     """
     kind, item_kind = (d.schema[c].dataType.simpleString() for d, c in ((docs, id_col), (benchmark, item_col)))
-    result = f"`{id_col}` {kind}, `{item_col}` {item_kind}, start_word bigint, similarity double"
+    result = f"`{id_col}` {kind}, `{item_col}` {item_kind}, item_words bigint, start_word bigint, similarity double"
     texts = docs.select(id_col, F.col(text_col).cast("string"))
 
-    def search(items: list[tuple[int, list[str]]]) -> DataFrame:
+    def search(items: Broadcast) -> DataFrame:
         def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = LeakFinder(items, similarity, walks, samples, places)
+            finder = _finder(items, similarity, walks, samples, places)
 
             def found(rows: list[int], coded: list[np.ndarray], ids: pa.Array) -> pa.RecordBatch:
                 leaks = finder.search(coded)
@@ -194,9 +234,10 @@ def find_leaks(
                         ids.take(pa.array([rows[x[0]] for x in leaks], pa.int64())),
                         pa.array([x[1] for x in leaks], item_type),
                         pa.array([x[2] for x in leaks], pa.int64()),
-                        pa.array([x[3] for x in leaks], pa.float64()),
+                        pa.array([x[3] for x in leaks], pa.int64()),
+                        pa.array([x[4] for x in leaks], pa.float64()),
                     ],
-                    names=[id_col, item_col, "start_word", "similarity"],
+                    names=[id_col, item_col, "item_words", "start_word", "similarity"],
                 )
 
             for batch in batches:
@@ -214,16 +255,14 @@ def find_leaks(
         return texts.mapInArrow(tasks, result)
 
     item_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[item_kind]
-    answer = docs.sparkSession.createDataFrame([], result)
-    block: list[tuple[int, list[str]]] = []
+    spark = docs.sparkSession
+    answer = spark.createDataFrame([], result)
     wanted = benchmark.select(item_col, item_text_col).where(F.col(item_text_col).isNotNull() & F.col(item_col).isNotNull())
-    for item, text in wanted.distinct().orderBy(item_col, item_text_col).toLocalIterator():
-        words = WORDS.findall(text.lower())
-        if len(words) >= min_words:
-            block.append((item, words))
-        if len(block) == ITEMS_PER_PASS:
-            answer, block = answer.unionByName(search(block)), []
-    return answer.unionByName(search(block)) if block else answer
+    for block in _blocks(wanted.distinct().orderBy(item_col, item_text_col).toLocalIterator()):
+        items = spark.sparkContext.broadcast(block)
+        answer = answer.unionByName(settled(search(items)))
+        items.destroy()
+    return answer
 
 
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
