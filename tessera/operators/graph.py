@@ -81,29 +81,14 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.distinct()
 
 
-def connected_components(
-    vertices: DataFrame,
-    edges: DataFrame,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
-    id_col: str = "id",
-    shortcut: bool = True,
-) -> DataFrame:
-    """``(id, component)``: weakly connected components labelled by their smallest id.
+def _least_sender(ids: DataFrame, adj: DataFrame, max_rounds: int, shortcut: bool = True) -> DataFrame:
+    """``(id, label)``: the least id from which a path of ``adj`` leads to ``id``, itself included.
 
-    Edges count in both directions.  Labels start at the least of a vertex's
-    own id and its neighbours' ids; afterwards only vertices whose label dropped
-    send it to their neighbours.  With ``shortcut`` every vertex whose label
-    dropped also takes its new label's own label (pointer jumping), so a chain
-    of length L settles in about log L rounds instead of L.  Labels are always
-    ids of the same component and never grow, so the loop stops at the exact
-    fixed point either way.
+    ``adj`` has distinct pairs ``(a, b)``, where ``a`` sends its label to ``b``.
     """
-    checkpoint_root(vertices.sparkSession)
-    adj = _settle(undirected(edges))
-    least_nbr = adj.groupBy("a").agg(F.min("b").alias("m"))
+    least_nbr = adj.groupBy("b").agg(F.min("a").alias("m"))
     labels = _Least(
-        vertices.select(F.col(id_col).alias("id"))
-        .join(least_nbr, F.col("id") == F.col("a"), "left")
+        ids.join(least_nbr, F.col("id") == F.col("b"), "left")
         .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label")),
         "label",
     )
@@ -136,9 +121,63 @@ def connected_components(
             break
         labels.add(frontier)
     else:
-        raise RoundLimitReached(f"components did not converge within {max_rounds} rounds")
-    _release(adj, frontier)
-    return labels.release().select(F.col("id"), F.col("label").alias("component"))
+        raise RoundLimitReached(f"labels did not settle within {max_rounds} rounds")
+    _release(frontier)
+    return labels.release()
+
+
+def connected_components(
+    vertices: DataFrame,
+    edges: DataFrame,
+    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    id_col: str = "id",
+    shortcut: bool = True,
+) -> DataFrame:
+    """``(id, component)``: weakly connected components labelled by their smallest id.
+
+    Edges count in both directions.  Labels start at the least of a vertex's
+    own id and its neighbours' ids; afterwards only vertices whose label dropped
+    send it to their neighbours.  With ``shortcut`` every vertex whose label
+    dropped also takes its new label's own label (pointer jumping), so a chain
+    of length L settles in about log L rounds instead of L.  Labels are always
+    ids of the same component and never grow, so the loop stops at the exact
+    fixed point either way.
+    """
+    checkpoint_root(vertices.sparkSession)
+    adj = _settle(undirected(edges))
+    labels = _least_sender(vertices.select(F.col(id_col).alias("id")), adj, max_rounds, shortcut)
+    _release(adj)
+    return labels.withColumnRenamed("label", "component")
+
+
+def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """``(id, component)``: vertices that can reach each other, labelled by their smallest id.
+
+    Every vertex learns the least id that reaches it and the least id that it
+    reaches.  Where both are the same vertex, that vertex labels its component.
+    Members of one component agree in both, so edges between vertices that
+    differ in either are dropped, and the rest goes through another pass.  Each
+    pass settles at least the smallest id left.
+    """
+    checkpoint_root(vertices.sparkSession)
+    links = _settle(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    left, found = vertices.select("id"), []
+    for _ in range(max_rounds):
+        reached_by = _least_sender(left, links.toDF("a", "b"), max_rounds).withColumnRenamed("label", "from")
+        reaches = _least_sender(left, links.toDF("b", "a").select("a", "b"), max_rounds).withColumnRenamed("label", "to")
+        labelled = _settle(reached_by.join(reaches, "id"))
+        found.append(labelled.where(F.col("from") == F.col("to")).select("id", F.col("from").alias("component")))
+        left = labelled.where(F.col("from") != F.col("to"))
+        inner = _settle(
+            links.join(left.toDF("src", "from", "to"), "src").join(left.toDF("dst", "from", "to"), ["dst", "from", "to"]).select("src", "dst")
+        )
+        _release(links, labelled)
+        links = inner
+        if links.isEmpty():
+            # Without edges among them, each of the others is a component of its own.
+            found.append(left.select("id", F.col("id").alias("component")))
+            return reduce(DataFrame.unionByName, found)
+    raise RoundLimitReached(f"strong components did not settle within {max_rounds} passes")
 
 
 def shortest_paths(

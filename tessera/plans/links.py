@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import approx, graph, links
 from tessera.operators.pagerank import pagerank
+from tessera.operators.related import related_pages as most_related
 from tessera.session import run_folder
 from tessera.sources.graphs import ParsedLines, edges_of, parse_link_lines, stage_lines, vertices_of
 from tessera.sources.tables import read_table
@@ -161,6 +162,39 @@ def link_hops_from_top_page(spark: SparkSession, folder: str, source: int = HOPS
     return hops.select(F.col("id").alias("page_id"), "distance")
 
 
+def related_pages(spark: SparkSession, folder: str, out: str | None = None, k: int = 10) -> DataFrame:
+    """For every page the ``k`` pages most alike in who links to them; malformed lines go to quarantine."""
+    out = out or run_folder(spark, "related_pages")
+    kept = stage_lines(_parsed(spark, folder), f"{out}/lines").kept
+    return most_related(edges_of(kept), k)
+
+
+def site_structure(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each page's strong component, and its zone: in the largest one, leading into it, led to from it, or apart.
+
+    Malformed lines go to quarantine.  Fails rather than return a partial result.
+    """
+    out = out or run_folder(spark, "site_structure")
+    kept = stage_lines(_parsed(spark, folder), f"{out}/lines").kept
+    pages, edges = vertices_of(kept), edges_of(kept).select("src", "dst")
+    components = graph.strongly_connected_components(pages, edges)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("pages"))
+    core = sizes.orderBy(F.desc("pages"), "component").first()
+    if core is None:
+        return components.select(F.col("id").alias("page_id"), "component", F.lit("other").alias("zone"))
+    led_to = graph.shortest_paths(pages, edges, core["component"]).where("distance IS NOT NULL")
+    leading = graph.shortest_paths(pages, edges.toDF("dst", "src"), core["component"]).where("distance IS NOT NULL")
+    zone = (
+        F.when(F.col("component") == core["component"], "core")
+        .when(F.col("leads").isNotNull(), "in")
+        .when(F.col("led").isNotNull(), "out")
+        .otherwise("other")
+    )
+    marked = components.join(leading.select("id", F.col("distance").alias("leads")), "id", "left")
+    marked = marked.join(led_to.select("id", F.col("distance").alias("led")), "id", "left")
+    return marked.select(F.col("id").alias("page_id"), "component", zone.alias("zone"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results over tables registered by name.
 
@@ -242,3 +276,17 @@ LINK_HOPS_FROM_TOP_PAGE_SQL = _PAGES + r""", hops AS (
 )
 SELECT p.page_id, h.d AS distance FROM pages p LEFT JOIN hops h ON h.id = p.page_id
 """
+
+RELATED_PAGES_SQL = LINKS_SQL + """, links AS (SELECT DISTINCT src, unnest(targets) AS dst FROM parsed),
+sources AS (SELECT dst, count(*) AS n FROM links GROUP BY dst),
+pairs AS (
+  SELECT a.dst AS page_id, b.dst AS related_id, count(*) AS shared
+  FROM links a JOIN links b ON a.src = b.src AND a.dst <> b.dst GROUP BY ALL
+), alike AS (
+  SELECT page_id, related_id, shared, shared / (p.n + r.n - shared) AS similarity
+  FROM pairs JOIN sources p ON p.dst = page_id JOIN sources r ON r.dst = related_id
+)
+SELECT page_id, CAST(row_number() OVER (PARTITION BY page_id ORDER BY similarity DESC, CAST(related_id AS VARCHAR) DESC) AS INTEGER) AS rank,
+       related_id, shared, similarity
+FROM alike QUALIFY rank <= 10
+"""

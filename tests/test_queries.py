@@ -44,6 +44,7 @@ CHECKED = [
     (links.page_popularity_rank, links.PAGE_POPULARITY_RANK_SQL),
     (links.link_graph_components, links.LINK_GRAPH_COMPONENTS_SQL),
     (links.link_hops_from_top_page, links.LINK_HOPS_FROM_TOP_PAGE_SQL),
+    (links.related_pages, links.RELATED_PAGES_SQL),
     (graphs.adjacency_ingest, graphs.ADJACENCY_INGEST_SQL),
     (graphs.connected_components, graphs.CONNECTED_COMPONENTS_SQL),
     (graphs.component_sizes, graphs.COMPONENT_SIZES_SQL),
