@@ -23,6 +23,7 @@ from tessera.functions.text import (
     strip_control,
 )
 from tessera.operators.broadcast import bounded_broadcast
+from tessera.session import checkpoint_root
 
 
 def tokenize(
@@ -213,3 +214,39 @@ __all__ = [
     "top_terms",
     "vocabulary_size",
 ]
+
+
+def token_sequence(text: Column | str) -> Column:
+    """All normalised tokens of ``text`` in order, stop words included; null text gives none."""
+    tokens = F.transform(split_tokens(text), normalize_term)
+    return F.coalesce(F.filter(tokens, lambda t: t != ""), F.array().cast("array<string>"))
+
+
+def phrase_mentions(phrases: DataFrame, texts: DataFrame, phrase: str = "text", text: str = "text") -> DataFrame:
+    """``(phrase, titles, mentions, sentences)``: phrases whose tokens follow one another in some row of ``texts``.
+
+    ``titles`` counts the rows of ``phrases`` with these tokens, ``mentions`` the
+    places in ``texts`` and ``sentences`` the rows with a place.  Texts with
+    equal tokens are searched once.  A text yields its token runs of every
+    length that some phrase has, which meet the phrases in one join: inside each
+    task while the phrases are few enough to broadcast.
+    """
+    tokens = phrases.select(token_sequence(phrase).alias("tokens")).where(F.size("tokens") > 0)
+    # Tokens hold no space, so the joined string stands for the sequence.
+    known = tokens.groupBy(F.array_join("tokens", " ").alias("phrase"), F.size("tokens").alias("length")).agg(F.count(F.lit(1)).alias("titles"))
+    checkpoint_root(phrases.sparkSession)
+    known = known.checkpoint()
+    lengths = sorted(r["length"] for r in known.select("length").distinct().collect())
+    distinct = texts.select(token_sequence(text).alias("tokens")).where(F.size("tokens") > 0).groupBy("tokens").agg(F.count(F.lit(1)).alias("rows"))
+
+    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.size("tokens"))
+    sized = distinct.select("tokens", "rows", F.explode(fitting).alias("length"))
+    starts = F.sequence(F.lit(1), F.size("tokens") - F.col("length") + 1)
+    runs = F.transform(starts, lambda at: F.array_join(F.slice("tokens", at, F.col("length")), " "))
+    # Sorted, so that the first of equal runs in a text is known from the one before it.
+    in_order = sized.select("rows", F.array_sort(runs).alias("runs"))
+    places = in_order.select("rows", "runs", F.posexplode("runs").alias("at", "phrase")).select(
+        "phrase", "rows", F.when((F.col("at") > 0) & (F.col("phrase") == F.get("runs", F.col("at") - 1)), 0).otherwise(F.col("rows")).alias("new")
+    )
+    found = places.join(bounded_broadcast(known.select("phrase", "titles")), "phrase")
+    return found.groupBy("phrase", "titles").agg(F.sum("rows").alias("mentions"), F.sum("new").alias("sentences"))

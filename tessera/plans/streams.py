@@ -144,20 +144,31 @@ def stream_line_contains_counts_by_hour(
     return counts.select("hour", _by_needle(), closed.alias("closed")).select("hour", "found.needle", "found.n", "closed")
 
 
+def stream_trending_words(
+    spark: SparkSession, folder: str, out: str | None = None, source: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The ten words of each day that gained most over the day before; the sink keeps each batch's ranking."""
+    out = out or run_folder(spark, "stream_trending")
+    stream = read_stream(spark, _source_path(folder, source), SENTENCES, max_files_per_trigger=max_files_per_trigger)
+    by_day = sw.words_by_day(stream)
+    sw.start_to_folders(by_day, f"{out}/ranking", f"{out}/checkpoint", "complete", summary=sw.trending_words).awaitTermination()
+    return sw.latest_batch(spark, f"{out}/ranking", "day date, rank int, word string, n bigint, previous bigint")
+
+
 # ---------------------------------------------------------------------------
 # The batch answers in DuckDB SQL: the stream, once drained, must equal them.
 
 _STREAM_WORDS = r"""
 WITH pieces AS (
-  SELECT event_id, text, regexp_split_to_array(text, '[\t\n\x0B\f\r 0-9!"#$%&''()*+,./:;<=>?@\[\\\]^_`{}~]+') AS p
+  SELECT event_id, emitted_at, text, regexp_split_to_array(text, '[\t\n\x0B\f\r 0-9!"#$%&''()*+,./:;<=>?@\[\\\]^_`{}~]+') AS p
   FROM sentences WHERE text IS NOT NULL
 ), kept AS (
-  SELECT event_id,
+  SELECT event_id, emitted_at,
          CASE WHEN text = '' THEN [''] ELSE
            list_filter(p, lambda x, i: x <> '' OR (i = 1 AND len(list_filter(p, lambda y: y <> '')) > 0)) END AS w
   FROM pieces
 ), words AS (
-  SELECT event_id, unnest(w) AS word, generate_subscripts(w, 1) - 1 AS pos FROM kept
+  SELECT event_id, emitted_at, unnest(w) AS word, generate_subscripts(w, 1) - 1 AS pos FROM kept
 )
 """
 
@@ -202,3 +213,14 @@ hours AS (
 SELECT CAST(hour AS TIMESTAMP) AS hour, needle, CAST(n AS BIGINT) AS n, hour + INTERVAL 1 HOUR <= w AS closed
 FROM (SELECT hour, 'a' AS needle, a AS n FROM every UNION ALL SELECT hour, 'b', b FROM every), mark
 """
+
+STREAM_TRENDING_WORDS_SQL = _STREAM_WORDS + """, counts AS (
+  SELECT CAST(emitted_at AS DATE) AS day, word, count(*) AS n FROM words GROUP BY ALL
+), gains AS (
+  SELECT c.day, c.word, c.n, coalesce(p.n, 0) AS previous
+  FROM counts c LEFT JOIN counts p ON p.word = c.word AND p.day = c.day - 1
+  WHERE c.day - 1 IN (SELECT CAST(emitted_at AS DATE) FROM sentences)
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY n - previous DESC, word DESC) AS INTEGER) AS rank, word, n, previous
+FROM gains WHERE n > previous QUALIFY rank <= 10
+"""

@@ -165,6 +165,11 @@ def read_key_value_lines(spark: SparkSession, folder: str, out: str | None = Non
     return read_key_values(spark, f"{out}/counts")
 
 
+def title_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every title found word for word in a streamed sentence, with the number of places and of sentences."""
+    return text.phrase_mentions(_titles(spark, folder), read_table(spark, folder, "sentences"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL over tables registered under their names.
 # DuckDB's lower() neither maps İ to i + U+0307 nor emits final sigma, so the
@@ -270,3 +275,29 @@ TERM_COUNT_HISTOGRAM_SQL = f"SELECT n, count(*) AS terms FROM ({TITLE_TERM_COUNT
 READ_KEY_VALUE_LINES_SQL = (
     f"SELECT term AS key, CAST(n AS VARCHAR) AS value FROM ({TITLE_TERM_COUNTS_SQL})"
 )
+
+TITLE_MENTIONS_SQL = r"""
+WITH texts AS (
+  SELECT 'title' AS kind, row_number() OVER () AS id, text FROM titles
+  UNION ALL SELECT 'sentence', row_number() OVER (), text FROM sentences
+), cut AS (
+  SELECT kind, id, unnest(regexp_extract_all(text, '[^ \t\r\n,;.?!\-:@\[\](){}_*/]+')) AS tok,
+         generate_subscripts(regexp_extract_all(text, '[^ \t\r\n,;.?!\-:@\[\](){}_*/]+'), 1) AS pos
+  FROM texts
+), norm AS (
+  SELECT kind, id, pos,
+         regexp_replace(
+           lower(replace(regexp_replace(tok, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), 'İ', 'i̇')),
+           '(\pL\pM*)σ(\pM*)$', '\1ς\2') AS term
+  FROM cut
+), joined AS (
+  SELECT kind, id, string_agg(term, ' ' ORDER BY pos) AS phrase FROM norm WHERE term <> '' GROUP BY kind, id
+), phrases AS (SELECT phrase, count(*) AS titles FROM joined WHERE kind = 'title' GROUP BY phrase),
+spaced AS (SELECT ' ' || replace(phrase, ' ', '  ') || ' ' AS words, count(*) AS n FROM joined WHERE kind = 'sentence' GROUP BY phrase),
+places AS (
+  SELECT p.phrase, titles, n,
+         len(list_filter(range(1, len(words) + 1), lambda i: starts_with(substr(words, i), ' ' || replace(p.phrase, ' ', '  ') || ' '))) AS k
+  FROM phrases p JOIN spaced ON contains(words, ' ' || replace(p.phrase, ' ', '  ') || ' ')
+)
+SELECT phrase, titles, CAST(sum(n * k) AS BIGINT) AS mentions, CAST(sum(n) AS BIGINT) AS sentences FROM places GROUP BY phrase, titles
+"""

@@ -8,10 +8,10 @@ exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
@@ -68,6 +68,33 @@ def contains_counts_by_hour(
     return contains_by(stream.select(text, time, hours).groupBy("hour"), needles, text, F.max(time).alias("latest"))
 
 
+def words_by_day(stream: DataFrame, text: str = "text", time: str = "emitted_at") -> DataFrame:
+    """Running ``(day, word, n)``; the row with a null word counts the day's rows, with or without words.
+
+    There is no watermark, so a row counts for its day however late it comes.
+    """
+    found = F.coalesce(split_stream_words(text), F.array().cast("array<string>"))
+    every = F.explode(F.concat(found, F.array(F.lit(None).cast("string")))).alias("word")
+    return stream.select(F.col(time).cast("date").alias("day"), every).groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def trending_words(by_day: DataFrame, k: int = 10) -> DataFrame:
+    """``(day, rank, word, n, previous)``: the ``k`` words of each day that gained most over the day before.
+
+    ``by_day`` is a result of ``words_by_day``.  Each count goes to its own day
+    and, as ``previous``, to the next one.  Days whose day before has no rows are
+    left out.
+    """
+    counted = lambda day, n, previous: F.struct(day.alias("day"), "word", n.alias("n"), previous.alias("previous"))
+    none = F.lit(0).cast("bigint")
+    both = F.array(counted(F.col("day"), F.col("n"), none), counted(F.date_add("day", 1), none, F.col("n")))
+    totals = by_day.select(F.inline(both)).groupBy("day", "word").agg(F.sum("n").alias("n"), F.sum("previous").alias("previous"))
+    comparable = by_day.where("word IS NULL").select(F.date_add("day", 1).alias("day"))
+    gained = totals.where("word IS NOT NULL AND n > previous").join(comparable, "day", "left_semi")
+    order = Window.partitionBy("day").orderBy(F.desc(F.col("n") - F.col("previous")), F.desc("word"))
+    return gained.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("day", "rank", "word", "n", "previous")
+
+
 def _word_combiner():
     """Per-partition word counts in Arrow, so a hot word reaches its state group as one row per task."""
 
@@ -157,13 +184,16 @@ def start_to_folders(
     available_now: bool = True,
     trigger_seconds: int = 10,
     keyed: tuple[str, str] | None = None,
+    summary: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start ``df`` with a batch-folder sink; bounded (``availableNow``) or continuous.
 
     In complete mode every batch is the whole result.  ``keyed`` names the key
-    and value column of an update stream.
+    and value column of an update stream.  With ``summary`` the sink gets that
+    function of every batch in place of its rows.
     """
-    write = batch_folder_writer(sink, output_mode == "complete", keyed)
+    add = batch_folder_writer(sink, output_mode == "complete", keyed)
+    write = (lambda batch, batch_id: add(summary(batch), batch_id)) if summary else add
     with rocksdb_state(df.sparkSession):
         return _started(df.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint, available_now, trigger_seconds)
 

@@ -30,6 +30,7 @@ CHECKED = [
     (titles.term_count_histogram, titles.TERM_COUNT_HISTOGRAM_SQL),
     (titles.read_key_value_lines, titles.READ_KEY_VALUE_LINES_SQL),
     (titles.stop_list_audit, titles.STOP_LIST_AUDIT_SQL),
+    (titles.title_mentions, titles.TITLE_MENTIONS_SQL),
     (links.link_list_ingest, links.LINK_LIST_INGEST_SQL),
     (links.link_list_export, links.LINK_LIST_EXPORT_SQL),
     (links.orphan_pages, links.ORPHAN_PAGES_SQL),
@@ -77,6 +78,7 @@ CHECKED = [
     (streams.stream_word_count, streams.STREAM_WORD_COUNT_SQL),
     (streams.stream_count_changelog, streams.STREAM_COUNT_CHANGELOG_SQL),
     (streams.stream_top_words, streams.STREAM_TOP_WORDS_SQL),
+    (streams.stream_trending_words, streams.STREAM_TRENDING_WORDS_SQL),
     (streams.top_words_per_source, streams.TOP_WORDS_PER_SOURCE_SQL),
     (streams.stream_line_contains_counts, streams.STREAM_LINE_CONTAINS_COUNTS_SQL),
 ]

@@ -233,3 +233,24 @@ def test_late_rows_count_in_their_closed_hour(spark, scratch):
     assert again[1, "a"] == (2, True) and again[1, "b"] == (2, True) and again[2, "b"] == (0, True)
     assert again[9, "a"] == (0, False)
     assert all(sum(n for (hour, nd), (n, _) in again.items() if hour and nd == needle) == again[None, needle][0] for needle in "ab")
+
+
+def test_trending_words_take_late_rows_after_a_restart(spark, scratch):
+    def arrive(name, rows):
+        """Sentences made up for the test, with the day each was emitted."""
+        table = pa.table(
+            {
+                "event_id": pa.array(range(len(rows)), pa.int64()),
+                "emitted_at": pa.array([dt.datetime(2026, 6, day, 23, 59) for day, _ in rows], pa.timestamp("us")),
+                "source": pa.array(["spout-00"] * len(rows), pa.string()),
+                "text": pa.array([text for _, text in rows], pa.string()),
+            }
+        )
+        os.makedirs(f"{scratch}/in", exist_ok=True)
+        pq.write_table(table, f"{scratch}/in/{name}.parquet")
+        got = streams.stream_trending_words(spark, "", out=f"{scratch}/trend", source=f"{scratch}/in")
+        return sorted((r.day.day, r.rank, r.word, r.n, r.previous) for r in got.collect())
+
+    first = arrive("part1", [(1, "x"), (2, "x x y"), (4, "z"), (5, None), (6, "w")])
+    assert first == [(2, 1, "y", 1, 0), (2, 2, "x", 2, 1), (6, 1, "w", 1, 0)]
+    assert arrive("part2", [(1, "x"), (3, "z")]) == [(2, 1, "y", 1, 0), (3, 1, "z", 1, 0), (6, 1, "w", 1, 0)]

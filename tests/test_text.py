@@ -130,3 +130,12 @@ def test_distinct_estimate_is_exact_when_small_and_close_when_large(spark):
     assert abs(distinct_estimate(many, "term", "n").first()["n"] - 400_000) < 20_000
     common = many.unionByName(spark.range(40_000).selectExpr("concat('common', id % 4) AS term"))
     assert {r["term"] for r in frequent_items(common, "term").collect()} == {f"common{i}" for i in range(4)}
+
+
+def test_phrase_mentions(spark):
+    titles = ["A rose", "a-ROSE!", "rose a rose", "rose", "", None, "not there", "a " * 40]
+    texts = ["a rose is a rose", "A rose is a rose", "rose a rose a rose", "rosewood", None, "", "a_rose"]
+    frame = lambda rows: spark.createDataFrame([(r,) for r in rows], "text string")
+    got = {r["phrase"]: tuple(r)[1:] for r in text.phrase_mentions(frame(titles), frame(texts)).collect()}
+    assert got == {"a rose": (2, 7, 4), "rose a rose": (1, 2, 1), "rose": (1, 8, 4)}
+    assert text.phrase_mentions(frame([]), frame(texts)).count() == text.phrase_mentions(frame(titles), frame([])).count() == 0
