@@ -159,9 +159,33 @@ def label_confusion(scored: DataFrame, label: str = "label", prediction: str = "
     return classes.join(counts, ["label", "prediction"], "left").na.fill(0, ["n"])
 
 
+def forest_cross_validation(
+    df: DataFrame, candidates: Sequence[tuple[int, int]], parts: int = 3, features: str = "features", label: str = "label"
+) -> list[int]:
+    """For each ``(trees, depth)``, the rows whose label is predicted by a forest trained on the other parts.
+
+    Rows with equal features fall in the same part, so no forest is tested on
+    features it has seen.  Rows without any row in the other parts count as
+    predicted wrongly.
+    """
+    divided = df.select(features, label, F.pmod(F.xxhash64(features), F.lit(parts)).alias("part")).persist()
+    hits = [0] * len(candidates)
+    try:
+        filled = {r["part"] for r in divided.select("part").distinct().collect()}
+        for part in filled if len(filled) > 1 else ():
+            train, held_out = divided.where(F.col("part") != part), divided.where(F.col("part") == part)
+            for i, (trees, depth) in enumerate(candidates):
+                scored = forest_predict(held_out, forest_fit(train, trees, depth, features=features, label=label), features)
+                hits[i] += scored.where(F.col("prediction") == F.col(label)).count()
+    finally:
+        divided.unpersist()
+    return hits
+
+
 __all__ = [
     "assign_to_centres",
     "clustering_cost",
+    "forest_cross_validation",
     "forest_fit",
     "forest_predict",
     "kmeans_assign",
