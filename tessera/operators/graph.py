@@ -162,6 +162,15 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_rou
     checkpoint_root(vertices.sparkSession)
     links = _settle(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     left, found = vertices.select("id"), []
+    # The best connected vertex goes by an id below all others, so that the first pass settles its component.
+    end = lambda v, out: F.struct(F.col(v).alias("id"), F.lit(out).alias("out"), F.lit(1 - out).alias("into"))
+    degrees = links.select(F.inline(F.array(end("src", 1), end("dst", 0)))).groupBy("id").agg(F.sum("out").alias("out"), F.sum("into").alias("into"))
+    busiest = degrees.orderBy(F.least("out", "into").desc(), "id").first()
+    if busiest is None:
+        return left.select("id", F.col("id").alias("component"))
+    hub, front = busiest["id"], left.agg(F.min("id")).first()[0] - 1
+    swap = lambda v, old, new: F.when(F.col(v) == old, F.lit(new).cast("bigint")).otherwise(F.col(v)).alias(v)
+    left, links = left.select(swap("id", hub, front)), links.select(swap("src", hub, front), swap("dst", hub, front))
     for _ in range(max_rounds):
         reached_by = _least_sender(left, links.toDF("a", "b"), max_rounds).withColumnRenamed("label", "from")
         reaches = _least_sender(left, links.toDF("b", "a").select("a", "b"), max_rounds).withColumnRenamed("label", "to")
@@ -176,7 +185,9 @@ def strongly_connected_components(vertices: DataFrame, edges: DataFrame, max_rou
         if links.isEmpty():
             # Without edges among them, each of the others is a component of its own.
             found.append(left.select("id", F.col("id").alias("component")))
-            return reduce(DataFrame.unionByName, found)
+            settled = reduce(DataFrame.unionByName, found).select(swap("id", front, hub), "component")
+            least = settled.where(F.col("component") == front).agg(F.min("id")).first()[0]
+            return settled.select("id", swap("component", front, least))
     raise RoundLimitReached(f"strong components did not settle within {max_rounds} passes")
 
 
