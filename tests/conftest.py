@@ -41,3 +41,20 @@ def data_root() -> str:
 def scratch():
     """A fresh folder for one test's outputs."""
     return tempfile.mkdtemp(prefix="tessera-test-")
+
+
+def shuffled_rows(frame) -> int:
+    """Rows that the shuffles of ``frame`` wrote when it was collected."""
+
+    def written(node) -> int:
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return written(node.plan())
+        rows = node.metrics().get("shuffleRecordsWritten")
+        below = node.children()
+        return (rows.get().value() if rows.isDefined() else 0) + sum(written(below.apply(i)) for i in range(below.size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())

@@ -7,6 +7,8 @@ import random
 
 import pytest
 
+from conftest import shuffled_rows
+from tessera.operators import related
 from tessera.operators.graph import RoundLimitReached, strongly_connected_components
 from tessera.operators.related import related_pages
 from tessera.plans import links
@@ -106,5 +108,18 @@ def test_related_pages(spark, name):
     assert sorted(map(tuple, got)) == sorted(most_alike(RELATED[name], 4))
 
 
+def test_related_pages_of_crowded_pages_and_lists_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(related, "CROWDED", 4)
+    monkeypatch.setattr(related, "ENTRIES_PER_ROW", 3)
+    got = related_pages(edge_frame(spark, RELATED["random"]), k=4).collect()
+    assert sorted(map(tuple, got)) == sorted(most_alike(RELATED["random"], 4))
+
+
+def test_pairs_of_related_pages_are_counted_where_they_are_ranked(spark):
+    draw = random.Random(5)
+    edges = [(s, t) for s in range(100) for t in draw.sample(range(1000, 3000), 40)]
+    assert shuffled_rows(related_pages(edge_frame(spark, edges), k=4)) < 10 * len(edges)
+
+
 def test_no_links(spark):
     assert related_pages(edge_frame(spark, [])).count() == 0
