@@ -227,26 +227,37 @@ def phrase_mentions(phrases: DataFrame, texts: DataFrame, phrase: str = "text",
 
     ``titles`` counts the rows of ``phrases`` with these tokens, ``mentions`` the
     places in ``texts`` and ``sentences`` the rows with a place.  Texts with
-    equal tokens are searched once.  A text yields its token runs of every
-    length that some phrase has, which meet the phrases in one join: inside each
-    task while the phrases are few enough to broadcast.
+    equal tokens are searched once.  Single words are counted before they meet
+    the phrases.  Of the longer runs in a text, only those are cut out that begin
+    with the same two tokens as a phrase and have its length.
     """
     tokens = phrases.select(token_sequence(phrase).alias("tokens")).where(F.size("tokens") > 0)
     # Tokens hold no space, so the joined string stands for the sequence.
     known = tokens.groupBy(F.array_join("tokens", " ").alias("phrase"), F.size("tokens").alias("length")).agg(F.count(F.lit(1)).alias("titles"))
     checkpoint_root(phrases.sparkSession)
     known = known.checkpoint()
-    lengths = sorted(r["length"] for r in known.select("length").distinct().collect())
+    longest = known.agg(F.max("length")).first()[0] or 1
     distinct = texts.select(token_sequence(text).alias("tokens")).where(F.size("tokens") > 0).groupBy("tokens").agg(F.count(F.lit(1)).alias("rows"))
 
-    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda n: n <= F.size("tokens"))
-    sized = distinct.select("tokens", "rows", F.explode(fitting).alias("length"))
-    starts = F.sequence(F.lit(1), F.size("tokens") - F.col("length") + 1)
-    runs = F.transform(starts, lambda at: F.array_join(F.slice("tokens", at, F.col("length")), " "))
-    # Sorted, so that the first of equal runs in a text is known from the one before it.
-    in_order = sized.select("rows", F.array_sort(runs).alias("runs"))
-    places = in_order.select("rows", "runs", F.posexplode("runs").alias("at", "phrase")).select(
-        "phrase", "rows", F.when((F.col("at") > 0) & (F.col("phrase") == F.get("runs", F.col("at") - 1)), 0).otherwise(F.col("rows")).alias("new")
+    # Sorted, so that the first of equal words in a text is known from the one before it.
+    in_order = distinct.select("rows", F.array_sort("tokens").alias("words"))
+    words = in_order.select("rows", "words", F.posexplode("words").alias("at", "phrase")).select(
+        "phrase", "rows", F.when((F.col("at") > 0) & (F.col("phrase") == F.get("words", F.col("at") - 1)), 0).otherwise(F.col("rows")).alias("new")
     )
-    found = places.join(bounded_broadcast(known.select("phrase", "titles")), "phrase")
-    return found.groupBy("phrase", "titles").agg(F.sum("rows").alias("mentions"), F.sum("new").alias("sentences"))
+    counted = words.groupBy("phrase").agg(F.sum("rows").alias("mentions"), F.sum("new").alias("sentences"))
+    single = counted.join(known.where("length = 1"), "phrase").select("phrase", "titles", "mentions", "sentences")
+
+    start = lambda run: F.xxhash64(F.substring_index(run, " ", 2)).alias("start")
+    several = known.where("length > 1")
+    begun = several.groupBy(start("phrase")).agg(F.collect_set("length").alias("lengths"))
+    places = distinct.where(F.size("tokens") > 1).select("tokens", "rows", F.explode(F.sequence(F.lit(1), F.size("tokens") - 1)).alias("at"))
+    places = places.select(
+        F.xxhash64("tokens").alias("text"), "rows", (F.size("tokens") - F.col("at") + 1).alias("left"), F.array_join(F.slice("tokens", "at", longest), " ").alias("run")
+    )
+    fitting = F.explode(F.filter("lengths", lambda n: n <= F.col("left"))).alias("length")
+    runs = places.withColumn("start", start("run")).join(bounded_broadcast(begun), "start").select("text", "rows", "run", fitting)
+    runs = runs.select("text", "rows", F.call_function("substring_index", "run", F.lit(" "), "length").alias("phrase"))
+    found = runs.join(bounded_broadcast(several.select("phrase", "titles")), "phrase")
+    by_text = found.groupBy("phrase", "titles", "text", "rows").agg(F.count(F.lit(1)).alias("places"))
+    mentions = F.sum(F.col("rows") * F.col("places")).alias("mentions")
+    return single.unionByName(by_text.groupBy("phrase", "titles").agg(mentions, F.sum("rows").alias("sentences")))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 
-
+from conftest import shuffled_rows
 from tessera.operators import text
 
 THREE_LINES = ["The River_Bank (river)", "Oak-river; the OAK", "elm don't"]
@@ -139,3 +140,25 @@ def test_phrase_mentions(spark):
     got = {r["phrase"]: tuple(r)[1:] for r in text.phrase_mentions(frame(titles), frame(texts)).collect()}
     assert got == {"a rose": (2, 7, 4), "rose a rose": (1, 2, 1), "rose": (1, 8, 4)}
     assert text.phrase_mentions(frame([]), frame(texts)).count() == text.phrase_mentions(frame(titles), frame([])).count() == 0
+
+
+def test_only_runs_that_begin_like_a_phrase_meet_the_phrases(spark, monkeypatch):
+    monkeypatch.setattr(text, "bounded_broadcast", lambda side: side)
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(300)]
+    texts = [draw.choices(words, k=20) for _ in range(100)]
+    phrases = {tuple(draw.choices(words, k=n)) for n in range(1, 9) for _ in range(3)} | {tuple(t[4 : 4 + n]) for n, t in enumerate(texts[:8], 1)}
+    frame = lambda rows: spark.createDataFrame([(" ".join(r),) for r in rows], "text string")
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    try:
+        for limit in limits:
+            spark.conf.set(limit, "-1")
+        found = text.phrase_mentions(frame(phrases), frame(texts))
+        rows = shuffled_rows(found)
+        got = {r["phrase"]: (r["mentions"], r["sentences"]) for r in found.collect()}
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+    places = {" ".join(p): [sum(tuple(t[i : i + len(p)]) == p for i in range(20)) for t in texts] for p in phrases}
+    assert got == {p: (sum(n), sum(map(bool, n))) for p, n in places.items() if sum(n)}
+    assert rows < 3 * 20 * len(texts)
