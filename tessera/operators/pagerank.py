@@ -13,10 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
-from tessera.operators.graph import DEFAULT_MAX_ROUNDS, RoundLimitReached, _release, _settle
+from tessera.operators.graph import DEFAULT_MAX_ROUNDS, RoundLimitReached, _placed, _release, _settle
 from tessera.session import checkpoint_root
 
+# A checkpoint forgets how its rows were dealt, and without one the plan doubles with every round.
+ROUNDS_PER_CHECKPOINT = 4
+
 
 def _rest(factor: float) -> float:
     """The sum of a geometric series after its first term, which is 1."""
@@ -40,8 +44,8 @@ def pagerank(
     checkpoint_root(vertices.sparkSession)
     counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     degrees = counted.groupBy("src").agg(F.sum("n").alias("degree"), F.sum(F.when(F.col("src") == F.col("dst"), F.col("n"))).alias("loops"))
-    links = _settle(
-        counted.where(F.col("src") != F.col("dst")).join(degrees, "src").select("src", "dst", (F.col("n") / F.col("degree")).alias("share"))
+    links = _placed(
+        counted.where(F.col("src") != F.col("dst")).join(degrees, "src").select("src", "dst", (F.col("n") / F.col("degree")).alias("share")), "src"
     )
     kept = damping / (1 - damping * F.coalesce(F.col("loops") / F.col("degree"), F.lit(0.0)))
     pages = _settle(
@@ -51,23 +55,25 @@ def pagerank(
     if n_pages == 0:
         return pages.select("id", F.lit(0.0).alias("rank"))
     first = (1 - damping) / damping / n_pages * F.col("damping")
-    state = _settle(pages.select("*", first.alias("rank"), first.alias("term")))
+    state = _placed(pages.select("*", first.alias("rank"), first.alias("term")), "id")
     ended = F.coalesce(F.sum(F.when(F.col("ends"), F.col("term"))), F.lit(0.0))
     stuck = state.agg(ended).first()[0]
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         passed = state.join(links, state["id"] == links["src"]).groupBy("dst").agg(F.sum(F.col("term") * F.col("share")).alias("got"))
         term = F.col("damping") * (F.coalesce("got", F.lit(0.0)) + stuck / n_pages)
-        following = _settle(
+        following = (
             state.join(passed, state["id"] == passed["dst"], "left")
             .select("id", "ends", "damping", "rank", F.col("term").alias("last"), term.alias("term"))
             .withColumn("rank", F.col("rank") + F.col("term"))
         )
-        _release(state)
-        state = following
+        renewed = round_no % ROUNDS_PER_CHECKPOINT == 0
+        following = _placed(following.checkpoint(), "id") if renewed else following.persist(StorageLevel.MEMORY_AND_DISK)
         factor = F.when(F.col("last") > 0, F.col("term") / F.col("last"))
-        least, most, largest, smallest, known, latest, stuck = state.agg(
+        least, most, largest, smallest, known, latest, stuck = following.agg(
             F.min(factor), F.max(factor), F.max(F.col("term") / F.col("rank")), F.min("rank"), F.sum("rank"), F.sum("term"), ended
         ).first()
+        _release(state)
+        state = following
         missing = max(1 - known, 0.0)
         ahead = missing / latest if latest else 0.0
         by_factor = max(_rest(most) - ahead, ahead - _rest(least)) * largest if latest else 0.0
@@ -75,5 +81,6 @@ def pagerank(
             break
     else:
         raise RoundLimitReached(f"ranks did not settle within {max_rounds} rounds")
+    ranks = state.select("id", (F.col("rank") + ahead * F.col("term")).alias("rank")).checkpoint()
     _release(links, pages, state)
-    return state.select("id", (F.col("rank") + ahead * F.col("term")).alias("rank"))
+    return ranks

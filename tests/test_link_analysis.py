@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from tessera.operators.graph import RoundLimitReached
+from tessera.operators.graph import RoundLimitReached, _placed
 from tessera.operators.pagerank import pagerank
 from tessera.operators.triangles import triangle_counts
 from tessera.plans import graphs, links
@@ -58,6 +58,14 @@ def test_unsettled_ranks_and_empty_graphs(spark):
     assert pagerank(*frames(spark, [], [])).count() == 0
 
 
+def test_placed_links_meet_placed_pages_without_a_shuffle(spark):
+    ids, edges = frames(spark, *GRAPHS["random"])
+    links, pages = _placed(edges, "src"), _placed(ids, "id")
+    met = pages.hint("merge").join(links, pages["id"] == links["src"])
+    assert met.count() == edges.count()
+    assert "ENSURE_REQUIREMENTS" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_rank_job_on_stored_links(spark, data_root, scratch, scale):
     folder = os.path.join(data_root, scale)
