@@ -8,7 +8,7 @@ import random
 import pytest
 
 from conftest import shuffled_rows
-from tessera.operators import related
+from tessera.operators import graph, related
 from tessera.operators.graph import RoundLimitReached, strongly_connected_components
 from tessera.operators.related import related_pages
 from tessera.plans import links
@@ -65,6 +65,19 @@ def test_strong_components(spark, name):
     assert dict(strongly_connected_components(vertices, edge_frame(spark, edges)).collect()) == components(ids, edges)
 
 
+def test_separate_cores_settle_in_one_pass(spark, monkeypatch):
+    passes, sender = [], graph._least_sender
+    monkeypatch.setattr(graph, "_least_sender", lambda *args: passes.append(1) or sender(*args))
+    # In each part two pages with the smallest ids lead into a ring whose pages have links back and forth.
+    part = [(0, 1), (1, 2)] + [(2 + i, 2 + (i + step) % 5) for i in range(5) for step in (1, 4)]
+    edges = [(10 * n + a, 10 * n + b) for n in range(4) for a, b in part]
+    ids = sorted({v for edge in edges for v in edge})
+    found = strongly_connected_components(spark.createDataFrame([(i,) for i in ids], "id bigint"), edge_frame(spark, edges))
+    assert dict(found.collect()) == components(ids, edges)
+    # One search in each direction.
+    assert len(passes) == 2
+
+
 def test_round_limit_raises(spark):
     ids, edges = GRAPHS["rising chain"]
     with pytest.raises(RoundLimitReached):
